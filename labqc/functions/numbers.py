@@ -41,18 +41,24 @@ def relative_percent_difference(a, b) -> Column:
 def _sci_parts(x: Column) -> tuple[Column, Column]:
     """Significant digits (no trailing zeros) and decimal exponent of |x| > 0.
 
-    Tries 15, 16 and 17 significant digits and keeps the first that reads back as x.
+    The digits come from Java's double-to-text conversion, which prints the shortest
+    digit string that reads back as the same double, as "2660.0", "0.001" or "5.0E-4".
     """
-    ax = F.abs(x)
-    cands = [F.format_string(f"%.{p}e", ax) for p in (14, 15, 16)]
-    chosen = (
-        F.when(cands[0].try_cast("double") == ax, cands[0])
-        .when(cands[1].try_cast("double") == ax, cands[1])
-        .otherwise(cands[2])
+    s = F.abs(x).cast("string")
+    has_exp = s.contains("E")
+    mant = F.substring_index(s, "E", 1)
+    int_part = F.substring_index(mant, ".", 1)
+    frac = F.substring_index(mant, ".", -1)
+    frac_digits = F.regexp_replace(frac, "^0+", "")
+    lead_zeros = F.length(frac) - F.length(frac_digits)
+    exp_sci = F.substring_index(s, "E", -1).try_cast("int")
+    exponent = (
+        F.when(has_exp, exp_sci)
+        .when(int_part != "0", F.length(int_part) - 1)
+        .otherwise(-(lead_zeros + 1))
     )
-    mantissa = F.substring_index(chosen, "e", 1)
-    exponent = F.substring_index(chosen, "e", -1).try_cast("int")
-    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    raw = F.when(has_exp | (int_part != "0"), F.concat(int_part, frac)).otherwise(frac_digits)
+    digits = F.regexp_replace(raw, "0+$", "")
     return digits, exponent
 
 

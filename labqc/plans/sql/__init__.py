@@ -37,24 +37,30 @@ def _constants() -> dict[str, str]:
     return out
 
 
-def names() -> list[str]:
+def names(folder: str = _DIR) -> list[str]:
     """Jobs that have reference SQL (common CTE files start with an underscore)."""
-    return sorted(f[:-4] for f in os.listdir(_DIR) if f.endswith(".sql") and not f.startswith("_"))
+    return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql") and not f.startswith("_"))
 
 
-def _read(name: str) -> str:
-    with open(os.path.join(_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+def _read(name: str, folder: str = _DIR) -> str:
+    path = os.path.join(folder, f"{name}.sql")
+    if not os.path.exists(path):
+        path = os.path.join(_DIR, f"{name}.sql")
+    with open(path, encoding="utf-8") as fh:
         return fh.read()
 
 
-def load(name: str) -> str:
-    """The complete statement of one job, with shared CTEs and constants filled in."""
-    body = _read(name)
+def load(name: str, folder: str = _DIR) -> str:
+    """The complete statement of one job, with shared CTEs and constants filled in.
+
+    Shared CTE files are looked up in `folder` first, then beside this module.
+    """
+    body = _read(name, folder)
     m = re.match(r"--\s*with:\s*(.+)\n", body)
     ctes = []
     if m:
         for part in m.group(1).split(","):
-            ctes.append(_read(part.strip()).strip().rstrip(","))
+            ctes.append(_read(part.strip(), folder).strip().rstrip(","))
         body = body[m.end():]
     body = body.strip()
     if ctes:
