@@ -104,12 +104,12 @@ def split_activity_id(df: DataFrame, col: str = "activity_id") -> DataFrame:
     ).withColumn("site_name", text.site_of_location("location_id"))
 
 
-def build_locations(activities: DataFrame, site_list: DataFrame, profile=profiles.TA) -> DataFrame:
-    """One location per site named in an activity ID, with the site's attributes.
+def location_rows(ids: DataFrame, site_list: DataFrame, profile=profiles.TA, keep=()) -> DataFrame:
+    """Locations from (park_code, location_id, site_name) rows, with the site's attributes.
 
     Unknown sites keep null attributes; type, coordinate method and datum are constants.
+    The site list is a bounded lookup and is broadcast after its size is checked.
     """
-    ids = split_activity_id(activities.select("activity_id")).select("park_code", "location_id", "site_name").distinct()
     sites = bounded_lookup(
         site_list.select(
             F.col("site_name").alias("_site"),
@@ -126,6 +126,7 @@ def build_locations(activities: DataFrame, site_list: DataFrame, profile=profile
     j = ids.join(sites, ids["site_name"] == sites["_site"], "left")
     consts = profile.location_constants
     return j.select(
+        *keep,
         "location_id",
         "park_code",
         "location_name",
@@ -141,6 +142,13 @@ def build_locations(activities: DataFrame, site_list: DataFrame, profile=profile
     )
 
 
+def build_locations(activities: DataFrame, site_list: DataFrame, profile=profiles.TA, keep=()) -> DataFrame:
+    """One location per site named in an activity ID (per `keep` group, e.g. deliverable)."""
+    ids = split_activity_id(activities.select(*keep, "activity_id"))
+    ids = ids.select(*keep, "park_code", "location_id", "site_name").distinct()
+    return location_rows(ids, site_list, profile, keep)
+
+
 def build_projects(deliverables: DataFrame, projects: DataFrame) -> DataFrame:
     """The project lookup renamed to deliverable columns, repeated once per deliverable.
 

@@ -49,17 +49,19 @@ def distinct_measurements(meas: DataFrame) -> DataFrame:
     return meas.dropDuplicates(list(MEASUREMENT_KEY))
 
 
-def replicate_pairs(meas: DataFrame, group_col: str = "group_name") -> DataFrame:
+def replicate_pairs(meas: DataFrame, group_col: str = "group_name", group_from: str = "parent") -> DataFrame:
     """Each field replicate with each parent measurement (same parent event and analyte).
 
-    Columns p_* describe the parent, r_* the replicate; `group` is the parent's analyte group.
+    Columns p_* describe the parent, r_* the replicate; `group` is the analyte group of
+    the parent (`group_from="parent"`) or of the replicate (`"replicate"`).
     """
     uniq = distinct_measurements(meas)
-    extra = ("result_value", "condition", "lql")
+    extra = ("result_value", "condition", "lql", group_col)
     reps = _side(uniq.filter(F.col("activity_type") == profiles.FIELD_REPLICATE), "parent_event", "r_", extra)
-    pars = _side(uniq, "event_name", "p_", extra + (group_col,))
+    pars = _side(uniq, "event_name", "p_", extra)
     pairs = reps.join(pars, ["_event", *PAIR_ATTRS])
-    pairs = pairs.withColumnRenamed(f"p_{group_col}", "group")
+    side = "p_" if group_from == "parent" else "r_"
+    pairs = pairs.withColumnRenamed(f"{side}{group_col}", "group")
     return pairs.withColumn("rpd", numbers.relative_percent_difference("p_result_value", "r_result_value"))
 
 
@@ -84,15 +86,17 @@ def replicate_rank(profile: profiles.LabProfile = profiles.TA):
     )
 
 
-def replicate_labels(meas: DataFrame, profile=profiles.TA, group_col: str = "group_name") -> DataFrame:
+def replicate_labels(meas: DataFrame, profile=profiles.TA, group_col: str = "group_name",
+                     group_from: str = "parent") -> DataFrame:
     """dup_flag per measurement identity (only identities with a message)."""
-    pairs = replicate_pairs(meas, group_col).withColumn("_rank", replicate_rank(profile))
+    pairs = replicate_pairs(meas, group_col, group_from).withColumn("_rank", replicate_rank(profile))
     return _member_labels(pairs, "_rank", "p_", "r_", "dup_flag", messages.REPLICATE_MESSAGES)
 
 
-def flag_replicates(meas: DataFrame, profile=profiles.TA, group_col: str = "group_name") -> DataFrame:
+def flag_replicates(meas: DataFrame, profile=profiles.TA, group_col: str = "group_name",
+                    group_from: str = "parent") -> DataFrame:
     """Add dup_flag: replicate messages of all pairs of the measurement, in rule order, or ''."""
-    return _attach(meas, replicate_labels(meas, profile, group_col), "dup_flag")
+    return _attach(meas, replicate_labels(meas, profile, group_col, group_from), "dup_flag")
 
 
 def blank_pairs(meas: DataFrame) -> DataFrame:
