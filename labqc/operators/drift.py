@@ -61,13 +61,15 @@ def observed_headers(cells: DataFrame, profile=profiles.CCAL) -> DataFrame:
     )
 
 
-def match_headers(cells: DataFrame, header_map: DataFrame, profile=profiles.CCAL) -> DataFrame:
+def match_headers(cells: DataFrame, header_map: DataFrame, profile=profiles.CCAL,
+                  parameter_codes=()) -> DataFrame:
     """Canonical field of every observed header, with score and tier.
 
-    `header_map` must carry `row_pos` (its row order). Exact: a crosswalk native field
-    equals the header (tier exact, score 1). Otherwise the most similar candidate, kept
-    above the acceptance score; tier high above the high score, low above acceptance,
-    none otherwise (canonical null).
+    `header_map` must carry `row_pos` (its row order). Candidates are the lab's canonical
+    fields in crosswalk order, then the known `parameter_codes` not among them. Exact: a
+    crosswalk native field equals the header (tier exact, score 1). Otherwise the most
+    similar candidate, kept above the acceptance score; tier high above the high score,
+    low above acceptance, none otherwise (canonical null).
     """
     hdr = observed_headers(cells, profile)
     hm = header_map.filter(F.col("lab") == profile.lab)
@@ -75,6 +77,7 @@ def match_headers(cells: DataFrame, header_map: DataFrame, profile=profiles.CCAL
         F.min_by("canonical_field", "row_pos").alias("exact_canonical")
     )
     cands = candidates(header_map, profile.lab)
+    cands += [c for c in parameter_codes if c not in cands]
     distinct = hdr.select("header").distinct().join(exact, "header", "left_anti")
     fuzzy = distinct.select("header", similarity_udf(cands)("header").alias("m"))
     j = hdr.join(F.broadcast(exact), "header", "left").join(fuzzy, "header", "left")

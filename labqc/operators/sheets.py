@@ -70,11 +70,11 @@ def split_remark(cells: DataFrame) -> DataFrame:
     return body.select("source_file", "row_idx", text.remark_site("cell_text").alias("site"), day.alias("collection_day"))
 
 
-def melt(cells: DataFrame, kept: DataFrame, profile=profiles.CCAL) -> DataFrame:
+def melt(cells: DataFrame, kept: DataFrame, parameter_codes, profile=profiles.CCAL) -> DataFrame:
     """One row per data row and parameter column, with its value, analysis date and IDs.
 
     `kept` maps (source_file, col_idx) to an accepted canonical field, first column of
-    each field only. The cells of each sheet row are gathered into a map (a row has tens
+    each field only; columns whose field is one of `parameter_codes` are melted. The cells of each sheet row are gathered into a map (a row has tens
     of cells), and each file's column list is attached by a join on the file name.
     """
     body = clean_cells(data_cells(cells))
@@ -89,7 +89,7 @@ def melt(cells: DataFrame, kept: DataFrame, profile=profiles.CCAL) -> DataFrame:
         return F.when(F.size(hit) > 0, F.element_at(F.col("cells"), F.element_at(hit, 1)["col_idx"]))
 
     ids = {f: id_value(f) for f in profile.id_fields}
-    params = F.filter("cols", lambda c: ~c["canonical"].isin(*profile.id_fields))
+    params = F.filter("cols", lambda c: c["canonical"].isin(*parameter_codes))
     melted = j.select(
         "source_file",
         "row_idx",

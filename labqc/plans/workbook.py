@@ -22,12 +22,20 @@ CCAL = profiles.CCAL
 CELL_KEY = ("source_file", "row_idx", "parameter")
 
 
+def parameter_codes(t: Tables) -> list[str]:
+    """Known parameter codes (sheet headers of measured analytes), in limit-table order."""
+    rows = collect_lookup(
+        t.ordered("analyte_limits").groupBy("analyte_code").agg(F.min("row_pos").alias("pos")), "analyte_limits"
+    )
+    return [r["analyte_code"] for r in sorted(rows, key=lambda r: r["pos"])]
+
+
 def matched_headers(t: Tables, profile=CCAL) -> DataFrame:
-    return drift.match_headers(t.sheet_cells, t.ordered("header_map"), profile)
+    return drift.match_headers(t.sheet_cells, t.ordered("header_map"), profile, parameter_codes(t))
 
 
 def melted(t: Tables, profile=CCAL) -> DataFrame:
-    return sheets.melt(t.sheet_cells, drift.kept_columns(matched_headers(t, profile)), profile)
+    return sheets.melt(t.sheet_cells, drift.kept_columns(matched_headers(t, profile)), parameter_codes(t), profile)
 
 
 def parameters(t: Tables, profile=CCAL) -> list[str]:
