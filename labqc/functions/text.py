@@ -108,10 +108,11 @@ def remark_site(c) -> Column:
 def remark_date_text(c) -> Column:
     """Date part of a workbook remark.
 
-    Up to eleven characters after the first ", " that are followed by a space; when that
-    match is empty, everything after ", "; null when the remark has no ", " at all.
+    Up to eleven characters after the first ", " that are followed by a space (the
+    longest such run); when there is no such run or it is empty, everything after the
+    first ", "; null when the remark has no ", " at all.
     """
     c = col(c)
     short = F.regexp_extract(c, r", (.{0,11}) ", 1)
     rest = F.regexp_extract(c, r", (.*)$", 1)
-    return F.when(c.rlike(r", .{0,11} "), F.when(short == "", rest).otherwise(short))
+    return F.when(c.contains(", "), F.when(short == "", rest).otherwise(short))

@@ -45,9 +45,11 @@ def data_cells(cells: DataFrame, first_row: int = FIRST_DATA_ROW) -> DataFrame:
     return cells.filter((F.col("sheet") == DATA_SHEET) & (F.col("row_idx") >= first_row))
 
 
-def lab_duplicate_columns(cells: DataFrame, marker: str = "Duplicate") -> DataFrame:
-    """Non-empty data cells under a header naming the lab's own repeat measurement."""
-    hdr = promote_header(cells).filter(F.col("header").contains(marker)).select("source_file", "col_idx")
+def lab_duplicate_columns(cells: DataFrame, marker: str = "Duplicate", header_row: int = HEADER_ROW) -> DataFrame:
+    """Non-empty data cells whose own header-row text names the lab's repeat measurement."""
+    hdr = cells.filter(
+        (F.col("sheet") == DATA_SHEET) & (F.col("row_idx") == header_row) & F.col("cell_text").contains(marker)
+    ).select("source_file", "col_idx")
     body = data_cells(cells).filter(F.col("cell_text").isNotNull())
     return body.join(hdr, ["source_file", "col_idx"], "left_semi").select("source_file", "row_idx", "col_idx", "cell_text")
 
