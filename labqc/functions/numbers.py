@@ -83,13 +83,31 @@ def _sci_text(digits: Column, e: Column) -> Column:
     return F.concat(mant, F.lit("e"), sign, padded)
 
 
+def _shortest_parts(x: Column) -> tuple[Column, Column]:
+    """Digits and exponent of the shortest decimal that reads back as |x|.
+
+    Java's double-to-text conversion is exact for short values but, on older JVMs,
+    can print more digits than needed for values that need 16 or more. Those are
+    searched: 1, 2, ... 17 significant digits, the first that reads back as the same
+    double wins (coalesce stops at the first hit, so short values cost one format).
+    """
+    digits, e = _sci_parts(x)
+    a = F.abs(x)
+    candidates = [F.format_string(f"%.{p}e", a) for p in range(17)]
+    pick = F.coalesce(*[F.when(c.try_cast("double") == a, c) for c in candidates])
+    s_digits = F.regexp_replace(F.regexp_replace(F.substring_index(pick, "e", 1), r"\.", ""), "0+$", "")
+    s_exp = F.substring_index(pick, "e", -1).try_cast("int")
+    long_form = (F.length(digits) >= 16) | (e < -307)
+    return F.when(long_form, s_digits).otherwise(digits), F.when(long_form, s_exp).otherwise(e)
+
+
 def number_text(c) -> Column:
     """Shortest round-trip decimal text of a double, e.g. 100.0, 0.0005, 1e-07, 1.5e+16.
 
     Fixed notation for decimal exponents -4..15, scientific otherwise; null stays null.
     """
     x = col(c).cast("double")
-    digits, e = _sci_parts(x)
+    digits, e = _shortest_parts(x)
     body = F.when((e >= -4) & (e < 16), _fixed_text(digits, e)).otherwise(_sci_text(digits, e))
     signed = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body)
     return (
