@@ -200,7 +200,7 @@ def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str,
     out = {}
     for name in (*TABLES, "Issues"):
         path = f"{dest}/{name}"
-        df = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+        df = spark.read.option("header", True).option("escape", '"').csv(path) if fmt == "csv" else spark.read.parquet(path)
         if "edd" in df.columns:
             df = df.withColumn("deliverable", F.regexp_replace("edd", "_edd$", "")).drop("edd")
         out[name] = df
