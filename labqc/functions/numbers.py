@@ -87,14 +87,19 @@ def _shortest_parts(x: Column) -> tuple[Column, Column]:
     """Digits and exponent of the shortest decimal that reads back as |x|.
 
     Java's double-to-text conversion is exact for short values but, on older JVMs,
-    can print more digits than needed for values that need 16 or more. Those are
-    searched: 1, 2, ... 17 significant digits, the first that reads back as the same
-    double wins (coalesce stops at the first hit, so short values cost one format).
+    can print more digits than needed for values that need 16 or more (and for
+    subnormals). Only those are searched: the texts with 1, 2, ... 17 significant
+    digits are formed in one array expression and the first that reads back as the
+    same double wins. Keeping the search in one higher-order expression keeps the
+    generated code small.
     """
     digits, e = _sci_parts(x)
     a = F.abs(x)
-    candidates = [F.format_string(f"%.{p}e", a) for p in range(17)]
-    pick = F.coalesce(*[F.when(c.try_cast("double") == a, c) for c in candidates])
+    texts = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), a),
+    )
+    pick = F.element_at(F.filter(texts, lambda t: t.try_cast("double") == a), 1)
     s_digits = F.regexp_replace(F.regexp_replace(F.substring_index(pick, "e", 1), r"\.", ""), "0+$", "")
     s_exp = F.substring_index(pick, "e", -1).try_cast("int")
     long_form = (F.length(digits) >= 16) | (e < -307)

@@ -17,7 +17,7 @@ from labqc.functions import numbers
 from labqc.operators import activities as act
 from labqc.operators import diff, lab_flags, lines, qc
 from labqc.plans import field
-from labqc.session import checkpoint_root, work_dir
+from labqc.session import materialize, work_dir
 from labqc.sources.tables import Tables
 
 TABLES = ("Projects", "Locations", "Activities", "Results")
@@ -37,12 +37,6 @@ class Edd:
         return dict(zip(TABLES, (self.projects, self.locations, self.activities, self.results)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table that several branches reuse, in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def deliverable_of(day_text_col, profile) -> F.Column:
     """Deliverable name from a yyyyMMdd text: lab prefix and year (NA when unknown)."""
     year = F.substring(day_text_col, 1, 4)
@@ -142,13 +136,12 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     With `reuse`, the measurement table (read by every QC check) is checkpointed once.
     """
     t = Tables(spark, folder)
-    keyed = field.keyed_lines(t, profile)
-    if undefined == "raise":
-        lab_flags.check_lab_flags(keyed, t.flag_map)
-    activities = act.build_activities(keyed)
-    meas = lines.classify_detection(lines.convert_units(keyed, t.unit_factors))
+    meas = lines.classify_detection(lines.convert_units(field.keyed_lines(t, profile), t.unit_factors))
     if reuse:
         meas = materialize(meas)
+    if undefined == "raise":
+        lab_flags.check_lab_flags(meas, t.flag_map)
+    activities = act.build_activities(meas)
     flagged = qc.flag_fractions(meas, profile)
     flagged = flagged.join(qc.replicate_labels(meas, profile), list(lines.MEASUREMENT_KEY), "left")
     flagged = flagged.join(qc.blank_labels(meas), list(lines.MEASUREMENT_KEY), "left")
@@ -161,7 +154,7 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     results = results_table(flagged, profile)
 
     activities = activities.withColumn("deliverable", deliverable_of("activity_start_date", profile))
-    issues = issue_rows(lab_flags.undefined_lab_flags(keyed, t.flag_map), "undefined lab flag", F.col("lab_flag"))
+    issues = issue_rows(lab_flags.undefined_lab_flags(meas, t.flag_map), "undefined lab flag", F.col("lab_flag"))
     issues = issues.unionByName(
         issue_rows(qc.unpaired_fractions(meas, profile), "unpaired fraction",
                    F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
@@ -273,9 +266,11 @@ def build_edd_long(spark: SparkSession, folder: str) -> DataFrame:
     return read_edd(spark, dest)["Results"]
 
 
-def build_projects(spark: SparkSession, folder: str) -> DataFrame:
-    """The project lookup once per long deliverable."""
-    return build_long_edd(spark, folder, reuse=False).projects
+def build_projects(spark: SparkSession, folder: str, profile=profiles.TA) -> DataFrame:
+    """The project lookup once per long deliverable (deliverables named by collection year)."""
+    keyed = field.keyed_lines(Tables(spark, folder), profile)
+    deliverables = keyed.select(deliverable_of("collection_day", profile).alias("deliverable")).distinct()
+    return projects_table(spark, deliverables, profile)
 
 
 def write_edd_manifest(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:

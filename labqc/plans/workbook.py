@@ -15,7 +15,7 @@ from labqc import profiles, schemas
 from labqc.functions import dates, text
 from labqc.operators import activities as act
 from labqc.operators import drift, lab_flags, lines, qc, sheets
-from labqc.session import collect_lookup
+from labqc.session import collect_lookup, materialize
 from labqc.sources.tables import Tables
 
 CCAL = profiles.CCAL
@@ -132,7 +132,7 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
     from labqc.plans import edd
 
     t = Tables(spark, folder)
-    meas = edd.materialize(sheet_measurements(t, profile, pooled))
+    meas = materialize(sheet_measurements(t, profile, pooled))
     activities = wide_activities(meas)
     flagged = act.attach_activity_ids(wide_flags(meas, profile), activities, scope=("deliverable",))
     results = results_wide_table(flagged, profile)
@@ -245,13 +245,13 @@ def build_results_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_replicates_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate check of workbook results, grouped by the replicate's analysis date."""
-    meas = sheet_measurements(Tables(spark, folder))
+    meas = materialize(sheet_measurements(Tables(spark, folder)))
     return qc.flag_replicates(meas, CCAL, group_from="replicate").select(*CELL_KEY, "event_name", "characteristic_name", "filtered_fraction", "dup_flag")
 
 
 def flag_fractions_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Fraction check of workbook results with the four nutrient rules."""
-    meas = sheet_measurements(Tables(spark, folder))
+    meas = materialize(sheet_measurements(Tables(spark, folder)))
     return qc.flag_fractions(meas, CCAL).select(*CELL_KEY, "bottle", "characteristic_name", "filtered_fraction", "fraction_flag")
 
 

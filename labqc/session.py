@@ -38,6 +38,17 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table that several branches of one job reuse.
+
+    The table is written once to the shared checkpoint folder (so a lost executor does
+    not force a recomputation from the source files) and every branch then reads the
+    written copy instead of re-running the scans and joins that produced it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_lookup(df: DataFrame, name: str, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """Broadcast a lookup table after proving that it is small.
 
