@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labqc import profiles
 from labqc.functions import dates, numbers, text
+from labqc.session import broadcast_if_small
 
 DATA_SHEET = "Data"
 INFO_SHEET = "Report Info"
@@ -77,14 +78,16 @@ def melt(cells: DataFrame, kept: DataFrame, parameter_codes, profile=profiles.CC
 
     `kept` maps (source_file, col_idx) to an accepted canonical field, first column of
     each field only; columns whose field is one of `parameter_codes` are melted. The cells of each sheet row are gathered into a map (a row has tens
-    of cells), and each file's column list is attached by a join on the file name.
+    of cells), and each file's column list (one row per file) is attached by a join on the
+    file name, broadcast when the number of files allows, so a file holding most of the
+    rows does not skew a shuffle.
     """
     body = clean_cells(data_cells(cells))
     rows = body.groupBy("source_file", "row_idx").agg(
         F.map_from_entries(F.collect_list(F.struct("col_idx", "cell_text"))).alias("cells")
     )
     file_cols = kept.groupBy("source_file").agg(F.collect_list(F.struct("canonical", "col_idx")).alias("cols"))
-    j = rows.join(file_cols, "source_file")
+    j = rows.join(broadcast_if_small(file_cols), "source_file")
 
     def id_value(field_name):
         hit = F.filter("cols", lambda c: c["canonical"] == field_name)

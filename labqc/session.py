@@ -62,6 +62,16 @@ def bounded_lookup(df: DataFrame, name: str, limit: int = MAX_LOOKUP_ROWS) -> Da
     return F.broadcast(df)
 
 
+def broadcast_if_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
+    """Broadcast a derived side table when a count proves it small, else leave it to a shuffle join.
+
+    For tables that are small in practice but grow with the input (for example one row
+    per delivered file); beyond the limit, adaptive execution handles the join and
+    splits skewed partitions.
+    """
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
 def collect_lookup(df: DataFrame, name: str, limit: int = MAX_LOOKUP_ROWS) -> list:
     """Collect a lookup to the driver after proving that it is small."""
     rows = df.limit(limit + 1).collect()
