@@ -1,14 +1,16 @@
 """Numeric column expressions: safe parsing, tolerant comparison, RPD and number text.
 
 Lab values are printed into comments and into Lab_Reported_Result, so numbers need a
-stable text form. `decimal_text` writes the shortest decimal that reads back as the
-same double (the form of Python's repr), using only JVM string functions.
+stable text form: `number_text` writes the shortest decimal that reads back as the
+same double.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from labqc.functions.text import col
 from labqc.profiles import CENSOR_TOLERANCE
@@ -38,88 +40,24 @@ def relative_percent_difference(a, b) -> Column:
     )
 
 
-def _sci_parts(x: Column) -> tuple[Column, Column]:
-    """Significant digits (no trailing zeros) and decimal exponent of |x| > 0.
-
-    The digits come from Java's double-to-text conversion, which prints the shortest
-    digit string that reads back as the same double, as "2660.0", "0.001" or "5.0E-4".
-    """
-    s = F.abs(x).cast("string")
-    has_exp = s.contains("E")
-    mant = F.substring_index(s, "E", 1)
-    int_part = F.substring_index(mant, ".", 1)
-    frac = F.substring_index(mant, ".", -1)
-    frac_digits = F.regexp_replace(frac, "^0+", "")
-    lead_zeros = F.length(frac) - F.length(frac_digits)
-    exp_sci = F.substring_index(s, "E", -1).try_cast("int")
-    exponent = (
-        F.when(has_exp, exp_sci)
-        .when(int_part != "0", F.length(int_part) - 1)
-        .otherwise(-(lead_zeros + 1))
-    )
-    raw = F.when(has_exp | (int_part != "0"), F.concat(int_part, frac)).otherwise(frac_digits)
-    digits = F.regexp_replace(raw, "0+$", "")
-    return digits, exponent
-
-
-def _fixed_text(digits: Column, e: Column) -> Column:
-    n = F.length(digits)
-    tail = F.substring(digits, e + 2, 1000)
-    return (
-        F.when(e >= n - 1, F.concat(digits, F.repeat(F.lit("0"), e - n + 1), F.lit(".0")))
-        .when(e >= 0, F.concat(F.substring(digits, F.lit(1), e + 1), F.lit("."), tail))
-        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits))
-    )
-
-
-def _sci_text(digits: Column, e: Column) -> Column:
-    n = F.length(digits)
-    mant = F.when(n > 1, F.concat(F.substring(digits, 1, 1), F.lit("."), F.substring(digits, 2, 1000))).otherwise(
-        digits
-    )
-    sign = F.when(e < 0, F.lit("-")).otherwise(F.lit("+"))
-    magnitude = F.abs(e).cast("string")
-    padded = F.when(F.abs(e) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude)
-    return F.concat(mant, F.lit("e"), sign, padded)
-
-
-def _shortest_parts(x: Column) -> tuple[Column, Column]:
-    """Digits and exponent of the shortest decimal that reads back as |x|.
-
-    Java's double-to-text conversion is exact for short values but, on older JVMs,
-    can print more digits than needed for values that need 16 or more (and for
-    subnormals). Only those are searched: the texts with 1, 2, ... 17 significant
-    digits are formed in one array expression and the first that reads back as the
-    same double wins. Keeping the search in one higher-order expression keeps the
-    generated code small.
-    """
-    digits, e = _sci_parts(x)
-    a = F.abs(x)
-    texts = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("e")), a),
-    )
-    pick = F.element_at(F.filter(texts, lambda t: t.try_cast("double") == a), 1)
-    s_digits = F.regexp_replace(F.regexp_replace(F.substring_index(pick, "e", 1), r"\.", ""), "0+$", "")
-    s_exp = F.substring_index(pick, "e", -1).try_cast("int")
-    long_form = (F.length(digits) >= 16) | (e < -307)
-    return F.when(long_form, s_digits).otherwise(digits), F.when(long_form, s_exp).otherwise(e)
+@F.pandas_udf(StringType())
+def _shortest_text(values: pd.Series) -> pd.Series:
+    """Python's float text: the shortest decimal that reads back as the same double."""
+    return values.map(lambda v: None if v != v else repr(v))
 
 
 def number_text(c) -> Column:
     """Shortest round-trip decimal text of a double, e.g. 100.0, 0.0005, 1e-07, 1.5e+16.
 
     Fixed notation for decimal exponents -4..15, scientific otherwise; null stays null.
+    The JVM's own double-to-text conversion is not always the shortest (Java 17 and
+    older), and an exact search built from string functions costs far more than one
+    Arrow-batched call that formats a whole column batch in Python.
     """
     x = col(c).cast("double")
-    digits, e = _shortest_parts(x)
-    body = F.when((e >= -4) & (e < 16), _fixed_text(digits, e)).otherwise(_sci_text(digits, e))
-    signed = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
-        .when(x == float("inf"), F.lit("inf"))
-        .when(x == float("-inf"), F.lit("-inf"))
         .when(x == 0, F.lit("0.0"))
-        .otherwise(signed)
+        .otherwise(_shortest_text(x))
     )
