@@ -105,6 +105,22 @@ def attach_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unmatched_bottles(spark: SparkSession, folder: str) -> DataFrame:
+    """Field lines that find no field event, because the bottle number is unreadable or unknown.
+
+    These lines cannot enter a deliverable; they are listed so the field register or the
+    lab's sample IDs can be corrected before a run.
+    """
+    t = Tables(spark, folder)
+    xw = lines.event_crosswalk(t.field_events, t.event_bottles).select(F.col("sample_number").alias("bottle"))
+    field = lines.with_bottle(lines.drop_lab_controls(t.lab_rows))
+    lost = field.join(xw.filter(F.col("bottle").isNotNull()).distinct(), "bottle", "left_anti")
+    reason = F.when(F.col("bottle").isNull(), F.lit("unreadable bottle number")).otherwise(
+        F.lit("bottle not in register")
+    )
+    return lost.select(*LINE_ID, "client_sample_id", "bottle", reason.alias("reason"))
+
+
 def compose_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Project, location and base activity IDs of each field line with an event."""
     return keyed_lines(Tables(spark, folder)).select(*LINE_ID, "project_id", "location_id", "base_id")

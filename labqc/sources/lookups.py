@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labqc.sources.tables import read_table
@@ -98,24 +98,47 @@ def lookup_issues(bundle: LookupBundle) -> DataFrame:
             )
         )
     if "analyte_limits" in bundle.tables:
-        lim = bundle["analyte_limits"].select("analyte_code", "analysis", "start_date", "end_date")
-        a, b = lim.alias("a"), lim.alias("b")
-        far = F.lit("9999-12-31").cast("date")
-        overlap = a.join(
-            b,
-            (F.col("a.analyte_code") == F.col("b.analyte_code"))
-            & (F.col("a.analysis") < F.col("b.analysis"))
-            & (F.col("a.start_date") <= F.coalesce(F.col("b.end_date"), far))
-            & (F.col("b.start_date") <= F.coalesce(F.col("a.end_date"), far)),
-        )
-        issues.append(
-            overlap.select(
-                F.lit("analyte_limits").alias("table_name"),
-                F.lit("overlapping validity").alias("issue"),
-                F.concat_ws(" | ", "a.analyte_code", "a.analysis", "b.analysis").alias("detail"),
-            )
-        )
+        issues += limit_range_issues(bundle["analyte_limits"])
     out = issues[0]
     for p in issues[1:]:
         out = out.unionByName(p)
     return out
+
+
+def limit_range_issues(analyte_limits: DataFrame) -> list[DataFrame]:
+    """Overlapping and missing validity periods of the limits of each analyte code.
+
+    Overlap: two ranges of one code that share a day (an open end runs forever); the
+    pair is named in (start, end, analysis) order. Gap: days between the latest end so
+    far and the next start of the same code. The lookup is tiny; the self join is an
+    equi-join on the code and the window is partitioned by code.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    lim = analyte_limits.select(
+        "analyte_code", "analysis", "start_date", F.coalesce("end_date", far).alias("end_date")
+    ).withColumn("_order", F.struct("start_date", "end_date", "analysis"))
+    a, b = lim.alias("a"), lim.alias("b")
+    overlap = a.join(
+        b,
+        (F.col("a.analyte_code") == F.col("b.analyte_code"))
+        & (F.col("a._order") < F.col("b._order"))
+        & (F.col("a.start_date") <= F.col("b.end_date"))
+        & (F.col("b.start_date") <= F.col("a.end_date")),
+    ).select(
+        F.lit("analyte_limits").alias("table_name"),
+        F.lit("overlapping validity").alias("issue"),
+        F.concat_ws(" | ", "a.analyte_code", "a.analysis", "b.analysis").alias("detail"),
+    )
+    w = Window.partitionBy("analyte_code").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    prev_end = lim.withColumn("_prev_end", F.max("end_date").over(w))
+    gap = prev_end.filter(F.col("start_date") > F.date_add("_prev_end", 1)).select(
+        F.lit("analyte_limits").alias("table_name"),
+        F.lit("validity gap").alias("issue"),
+        F.concat_ws(
+            " | ",
+            "analyte_code",
+            F.date_format(F.date_add("_prev_end", 1), "yyyy-MM-dd"),
+            F.date_format(F.date_sub("start_date", 1), "yyyy-MM-dd"),
+        ).alias("detail"),
+    )
+    return [overlap, gap]
