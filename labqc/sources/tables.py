@@ -48,7 +48,11 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
     def ordered(self, name: str) -> DataFrame:
-        """A table with its file row position as `row_pos`, for order-sensitive lookups."""
+        """A table with its stored row order as `row_pos`, for order-sensitive lookups.
+
+        The position is (file path, row within the file), so it orders rows correctly
+        when a table is stored as several files.
+        """
         return self.spark.read.parquet(table_path(self.folder, name)).selectExpr(
-            "*", "_metadata.file_path AS _file", "_metadata.row_index AS row_pos"
+            "*", "struct(_metadata.file_path AS file, _metadata.row_index AS row) AS row_pos"
         )
