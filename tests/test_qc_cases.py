@@ -218,3 +218,24 @@ def test_relative_percent_difference(spark, a, b, want):
     df = spark.createDataFrame([(a, b)], "a double, b double")
     got = df.select(numbers.relative_percent_difference("a", "b").alias("r")).first()["r"]
     assert got == want
+
+
+def test_checks_ignore_row_order_and_partitioning(spark):
+    rows = []
+    for i, (analyte, group, s, r, lql, _) in enumerate(REPLICATE_CASES):
+        rows.append(measurement(2 * i, "id01", analyte, s, lql, group))
+        rows.append(measurement(2 * i + 1, "id01_FD_W", analyte, r, lql, group))
+    for i, (s, b, _) in enumerate(BLANK_CASES):
+        rows.append(measurement(100 + 2 * i, "id03", f"analyte {i}", s))
+        rows.append(measurement(101 + 2 * i, "id03_FB_W", f"analyte {i}", b))
+    rows += fraction_rows(200, "21ABC0000002", (10, 7, 4, 5, 2))
+    rows += fraction_rows(210, "21ABC0000003", (2, "BQ", "ND", "BQ", "ND"))
+
+    def run(df):
+        out = qc.flag_fractions(qc.flag_blanks(qc.flag_replicates(df, profiles.CCAL)), profiles.CCAL)
+        return sorted(tuple(r) for r in out.select("line_no", "dup_flag", "blank_flag", "fraction_flag").collect())
+
+    first = run(frame(spark, rows))
+    shuffled = frame(spark, list(reversed(rows))).repartition(7)
+    assert run(shuffled) == first
+    assert len(first) == len(rows)
