@@ -97,6 +97,12 @@ def attach_activity_ids(lines: DataFrame, activities: DataFrame, scope=()) -> Da
     return j.drop(*[c for c in a.columns if c.startswith("_a_")])
 
 
+def measurement_activity_ids(lines: DataFrame, activities: DataFrame, key, scope=()) -> DataFrame:
+    """activity_id of each line (by `key`), matched as in attach_activity_ids on a narrow projection."""
+    narrow = lines.select(*key, *scope, "base_id", "custody_id", "event_name", "notes").distinct()
+    return attach_activity_ids(narrow, activities, scope).select(*key, "activity_id")
+
+
 def split_activity_id(df: DataFrame, col: str = "activity_id") -> DataFrame:
     """Add park_code, location_id and site_name parsed from an activity ID."""
     return df.withColumns(

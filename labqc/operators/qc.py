@@ -188,10 +188,24 @@ def fraction_rank():
     )
 
 
-def flag_fractions(meas: DataFrame, profile=profiles.TA) -> DataFrame:
-    """Add fraction_flag: whole-side messages first, then part-side, each in rule order, or ''."""
-    meas = with_copy_no(meas)
-    occ, pairs = fraction_pairs(fraction_roles(meas, profile))
+FRACTION_COLUMNS = (
+    "bottle", "characteristic_name", "filtered_fraction", "medium", "result_value", "condition", "lql", "lab_batch_id",
+)
+
+
+def fraction_labels(meas: DataFrame, profile=profiles.TA) -> DataFrame:
+    """fraction_flag per measurement copy (copy_no as in with_copy_no), only copies with a
+    message: whole-side messages first, then part-side, each in rule order.
+
+    Only the narrow columns the rules read are kept, and copies are numbered after the
+    rule filter, so the windows and joins of this check move small rows. Copies of one
+    measurement are identical rows, so numbering them here or on the full rows assigns
+    the same messages to the same kind of row.
+    """
+    narrow = meas.select(*MEASUREMENT_KEY, *FRACTION_COLUMNS)
+    roles = fraction_roles(narrow, profile)
+    copies = Window.partitionBy(*MEASUREMENT_KEY, "rule_idx", "role").orderBy("lab_batch_id")
+    occ, pairs = fraction_pairs(roles.withColumn("copy_no", F.row_number().over(copies)))
     ranked = pairs.withColumn("_rank", fraction_rank()).filter(F.col("_rank").isNotNull())
     ranked = ranked.withColumn("msg", F.element_at(F.array("msg1", "msg2", "msg3"), F.col("_rank")))
     members = ranked.select(
@@ -205,11 +219,62 @@ def flag_fractions(meas: DataFrame, profile=profiles.TA) -> DataFrame:
     labelled = occ.join(members, ["bottle", "rule_idx", "role", "occ"]).select(
         *row_key, F.struct("role_order", "rule_idx", "msg").alias("m")
     )
-    labels = labelled.groupBy(*row_key).agg(
+    return labelled.groupBy(*row_key).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list("m")), lambda m: m["msg"]), "").alias("fraction_flag")
     )
-    out = meas.join(labels, row_key, "left").withColumn("fraction_flag", F.coalesce("fraction_flag", F.lit("")))
-    return out
+
+
+def flag_fractions(meas: DataFrame, profile=profiles.TA) -> DataFrame:
+    """Add fraction_flag: whole-side messages first, then part-side, each in rule order, or ''."""
+    row_key = [*MEASUREMENT_KEY, "copy_no"]
+    out = with_copy_no(meas).join(fraction_labels(meas, profile), row_key, "left")
+    return out.withColumn("fraction_flag", F.coalesce("fraction_flag", F.lit("")))
+
+
+def measurement_labels(meas: DataFrame, profile=profiles.TA, group_from: str = "parent", extra: tuple = ()) -> DataFrame:
+    """All QC messages of each measurement in one narrow table keyed by the measurement.
+
+    Columns: dup_flag, blank_flag, fraction_flags (copy number -> message) and the
+    columns of any `extra` tables (each keyed by the measurement, at most one row per
+    key). Every part is computed from narrow projections, so the wide measurement rows
+    are joined only once, to this table.
+    """
+    key = list(MEASUREMENT_KEY)
+    frac = fraction_labels(meas, profile).select(
+        *key, F.struct("copy_no", "fraction_flag").alias("_frac")
+    )
+    parts = [
+        replicate_labels(meas, profile, group_from=group_from),
+        blank_labels(meas),
+        frac,
+        *extra,
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    aggs = [F.max("dup_flag").alias("dup_flag"), F.max("blank_flag").alias("blank_flag"),
+            F.map_from_entries(F.collect_list("_frac")).alias("fraction_flags")]
+    for e in extra:
+        aggs += [F.first(c, ignorenulls=True).alias(c) for c in e.columns if c not in key]
+    return out.groupBy(*key).agg(*aggs)
+
+
+def flag_all(meas: DataFrame, profile=profiles.TA, group_from: str = "parent", extra: tuple = ()) -> DataFrame:
+    """Measurements with dup_flag, blank_flag and fraction_flag ('' when none) and `extra` columns.
+
+    The copy numbering partitions the wide rows by measurement once; the narrow label
+    table is grouped by the same key, so the single join back needs no further shuffle
+    of the wide rows.
+    """
+    labels = measurement_labels(meas, profile, group_from, extra)
+    out = with_copy_no(meas).join(labels, list(MEASUREMENT_KEY), "left")
+    return out.withColumns(
+        {
+            "dup_flag": F.coalesce("dup_flag", F.lit("")),
+            "blank_flag": F.coalesce("blank_flag", F.lit("")),
+            "fraction_flag": F.coalesce(F.try_element_at("fraction_flags", F.col("copy_no")), F.lit("")),
+        }
+    ).drop("fraction_flags")
 
 
 def unpaired_fractions(meas: DataFrame, profile=profiles.TA) -> DataFrame:

@@ -142,13 +142,11 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     if undefined == "raise":
         lab_flags.check_lab_flags(meas, t.flag_map)
     activities = act.build_activities(meas)
-    flagged = qc.flag_fractions(meas, profile)
-    flagged = flagged.join(qc.replicate_labels(meas, profile), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.join(qc.blank_labels(meas), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.withColumns({c: F.coalesce(c, F.lit("")) for c in ("dup_flag", "blank_flag")})
-    flagged = lab_flags.translate_lab_flags(flagged, t.flag_map)
+    codes = lab_flags.measurement_codes(meas, t.flag_map)
+    ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY)
+    flagged = qc.flag_all(meas, profile, extra=(codes, ids)).filter(F.col("activity_id").isNotNull())
+    flagged = flagged.withColumn("source_flags", F.array_join("codes", ", "))
     flagged = lab_flags.resolve_qualifier(flagged, lab_flags.code_messages(t.flag_map, t.qualifier_codes), profile.priority)
-    flagged = act.attach_activity_ids(flagged, activities)
     flagged = field.attach_method_ids(flagged, t.method_map)
     flagged = flagged.withColumn("deliverable", deliverable_of("collection_day", profile))
     results = results_table(flagged, profile)

@@ -253,11 +253,9 @@ def pivot_flags(spark: SparkSession, folder: str) -> DataFrame:
 def qc_table(t: Tables, profile=profiles.TA) -> DataFrame:
     """Measurements with all three QC flags, lab codes, qualifier and comment."""
     meas = measurement_table(t, reuse=True)
-    flagged = qc.flag_fractions(meas, profile)
-    flagged = flagged.join(qc.replicate_labels(meas, profile), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.join(qc.blank_labels(meas), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.withColumns({c: F.coalesce(c, F.lit("")) for c in ("dup_flag", "blank_flag")})
-    flagged = lab_flags.translate_lab_flags(flagged, t.flag_map)
+    codes = lab_flags.measurement_codes(meas, t.flag_map)
+    flagged = qc.flag_all(meas, profile, extra=(codes,))
+    flagged = flagged.withColumn("source_flags", F.array_join("codes", ", "))
     code_msgs = lab_flags.code_messages(t.flag_map, t.qualifier_codes)
     return lab_flags.resolve_qualifier(flagged, code_msgs, profile.priority)
 
@@ -310,10 +308,7 @@ def replicate_rpd_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 def qc_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of field results flagged by each QC check per site and collection year."""
     t = Tables(spark, folder)
-    meas = measurement_table(t, reuse=True)
-    flagged = qc.flag_fractions(meas)
-    flagged = flagged.join(qc.replicate_labels(meas), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.join(qc.blank_labels(meas), list(lines.MEASUREMENT_KEY), "left")
+    flagged = qc.flag_all(measurement_table(t, reuse=True))
 
     def nonempty(c):
         return F.count(F.when(F.coalesce(F.col(c), F.lit("")) != "", 1))

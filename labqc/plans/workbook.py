@@ -89,12 +89,9 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False) -> DataFra
     return deliverable_names(m, pooled)
 
 
-def wide_flags(meas: DataFrame, profile=CCAL) -> DataFrame:
+def wide_flags(meas: DataFrame, profile=CCAL, extra: tuple = ()) -> DataFrame:
     """The three workbook QC checks, qualifier and comment on workbook measurements."""
-    flagged = qc.flag_fractions(meas, profile)
-    flagged = flagged.join(qc.replicate_labels(meas, profile, group_from="replicate"), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.join(qc.blank_labels(meas), list(lines.MEASUREMENT_KEY), "left")
-    flagged = flagged.withColumns({c: F.coalesce(c, F.lit("")) for c in ("dup_flag", "blank_flag")})
+    flagged = qc.flag_all(meas, profile, group_from="replicate", extra=extra)
     return lab_flags.resolve_qualifier(flagged, [], profile.priority)
 
 
@@ -134,7 +131,8 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
     t = Tables(spark, folder)
     meas = materialize(sheet_measurements(t, profile, pooled))
     activities = wide_activities(meas)
-    flagged = act.attach_activity_ids(wide_flags(meas, profile), activities, scope=("deliverable",))
+    ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY, scope=("deliverable",))
+    flagged = wide_flags(meas, profile, extra=(ids,)).filter(F.col("activity_id").isNotNull())
     results = results_wide_table(flagged, profile)
     issues = edd.issue_rows(qc.unpaired_fractions(meas, profile), "unpaired fraction",
                             F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
