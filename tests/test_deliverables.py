@@ -86,3 +86,26 @@ def test_write_read_back_and_refuse_overwrite(spark, results, fmt):
         edd_plan.write_edd(deliverable, dest, fmt=fmt)
     edd_plan.write_edd(deliverable, dest, fmt=fmt, overwrite=True)
     assert edd_plan.read_edd(spark, dest, fmt)["Results"].count() == len(RESULTS)
+
+
+def test_corrections_can_strip_the_lab_token_first(spark, results):
+    id_map = spark.createDataFrame(
+        [("MTNW_GLAC_001_20210601_Water_1", "MTNW_GLAC_001_20210601_Water_9")], "activity_id string, new_activity_id string"
+    )
+    out = diff.apply_corrections(results, id_map, strip_pattern="_T(?=_)")
+    got = sorted({r["activity_id"] for r in out.collect()})
+    assert got == ["MTNW_GLAC_001_20210601_Water_0", "MTNW_GLAC_001_20210601_Water_9", "MTNW_GLAC_002_20220601_Water_0"]
+
+
+def test_pooled_workbooks_form_one_deliverable(spark, data_dir):
+    from labqc.plans import workbook
+
+    folder = os.path.join(data_dir, "sf0.001")
+    per_file = workbook.build_wide_edd(spark, folder, pooled=False)
+    pooled = workbook.build_wide_edd(spark, folder, pooled=True)
+    files = sorted(r["deliverable"] for r in per_file.activities.select("deliverable").distinct().collect())
+    names = [r["deliverable"] for r in pooled.activities.select("deliverable").distinct().collect()]
+    assert names == ["_".join(files) + ".xlsx"]
+    assert pooled.results.count() == per_file.results.count()
+    ids = pooled.activities.groupBy("Activity_ID").count().filter("count > 1")
+    assert ids.count() == 0
