@@ -226,27 +226,47 @@ def comparable_results(edd: Edd) -> DataFrame:
     return r.join(a, "activity_id", "left")
 
 
+def one_sided_rows(aligned: DataFrame, table_name: str, key) -> DataFrame:
+    """Rows present in only one version, as differences of the pseudo-column <row>."""
+    return aligned.filter(F.col("side") != "both").select(
+        F.lit(table_name).alias("table_name"),
+        F.concat_ws(" | ", *key).alias("row_key"),
+        "occurrence",
+        F.lit("<row>").alias("column_name"),
+        F.when(F.col("side") == "old_only", F.lit("present")).alias("old_value"),
+        F.when(F.col("side") == "new_only", F.lit("present")).alias("new_value"),
+    )
+
+
+def location_ids(results: DataFrame) -> DataFrame:
+    """Distinct upper-case location IDs named by the activity IDs of a result table."""
+    ids = act.split_activity_id(results.select(F.upper("activity_id").alias("activity_id")).distinct())
+    return ids.select("location_id").filter(F.col("location_id").isNotNull()).distinct()
+
+
 def compare_edd(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every differing cell of Results and Activities between a published and a new deliverable."""
+    """Every difference between a published and a new deliverable: Results, Activities, Locations.
+
+    Results and Activities are compared cell by cell and row by row; Locations by the
+    location IDs the activity IDs name (the published table carries no site attributes).
+    """
     aligned = diff.align(diff.normalize_results(old), diff.normalize_results(new))
     cells = diff.diff_cells(aligned).select(
         F.lit("Results").alias("table_name"),
         F.concat_ws(" | ", *diff.RESULT_KEY).alias("row_key"),
         "occurrence", "column_name", "old_value", "new_value",
     )
-    one_sided = aligned.filter(F.col("side") != "both").select(
-        F.lit("Results").alias("table_name"),
-        F.concat_ws(" | ", *diff.RESULT_KEY).alias("row_key"),
-        "occurrence",
-        F.lit("<row>").alias("column_name"),
-        F.when(F.col("side") == "old_only", F.lit("present")).alias("old_value"),
-        F.when(F.col("side") == "new_only", F.lit("present")).alias("new_value"),
-    )
     acts = diff.diff_activities(old, new).select(
         F.lit("Activities").alias("table_name"), F.col("activity_id").alias("row_key"),
         "occurrence", "column_name", "old_value", "new_value",
     )
-    return cells.unionByName(one_sided).unionByName(acts)
+    locs = diff.align(location_ids(old), location_ids(new), key=("location_id",), order=("location_id",), scope=None)
+    return (
+        cells.unionByName(one_sided_rows(aligned, "Results", diff.RESULT_KEY))
+        .unionByName(acts)
+        .unionByName(one_sided_rows(diff.align_activities(old, new), "Activities", ("activity_id",)))
+        .unionByName(one_sided_rows(locs, "Locations", ("location_id",)))
+    )
 
 
 # ---- jobs -------------------------------------------------------------------------------
