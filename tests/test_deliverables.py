@@ -109,3 +109,22 @@ def test_pooled_workbooks_form_one_deliverable(spark, data_dir):
     assert pooled.results.count() == per_file.results.count()
     ids = pooled.activities.groupBy("Activity_ID").count().filter("count > 1")
     assert ids.count() == 0
+
+
+def test_compare_reports_rows_on_one_side_in_every_table(spark, results):
+    old = results.withColumns(
+        {
+            "activity_type": F.lit("Sample-Routine"),
+            "medium": F.lit("Water"),
+            "custody_id": F.lit("21ABC0000001 A"),
+            "additional_location_info": F.lit("GLAC_001_2021_1"),
+            "activity_comment": F.lit(None).cast("string"),
+        }
+    )
+    new = old.filter(F.col("deliverable") == "TA_2021")
+    out = edd_plan.compare_edd(old, new).filter(F.col("column_name") == "<row>")
+    got = sorted((r["table_name"], r["row_key"], r["old_value"], r["new_value"]) for r in out.collect())
+    assert got == [
+        ("Activities", "MTNW_GLAC_002_20220601_T_WATER_0", "present", None),
+        ("Locations", "MTNW_GLAC_002", "present", None),
+    ]
