@@ -1,5 +1,10 @@
 WITH repeated AS (
-    SELECT 'site_list' AS table_name, site_name AS detail FROM site_list GROUP BY site_name HAVING count(*) > 1
+    SELECT 'event_bottles' AS table_name, coalesce(sample_number, 'NA') AS detail
+    FROM event_bottles GROUP BY sample_number HAVING count(*) > 1
+    UNION ALL
+    SELECT 'field_events', coalesce(event_name, 'NA') FROM field_events GROUP BY event_name HAVING count(*) > 1
+    UNION ALL
+    SELECT 'site_list', site_name FROM site_list GROUP BY site_name HAVING count(*) > 1
     UNION ALL
     SELECT 'unit_factors', concat_ws(' | ', coalesce(result_value_units, 'NA'), coalesce(medium, 'NA'),
                                      coalesce(sample_fraction, 'NA'), coalesce(parameter_name, 'NA'))

@@ -33,8 +33,11 @@ LAB_TABLES = {
     "CCAL": SHARED + ("analyte_limits",),
 }
 
-# Key of each lookup; a repeated key multiplies the rows that join to it.
+# Key of each lookup; a repeated key multiplies the rows that join to it (a bottle listed
+# twice in the register gives its lines twice, once per event).
 LOOKUP_KEYS = {
+    "event_bottles": ("sample_number",),
+    "field_events": ("event_name",),
     "site_list": ("site_name",),
     "unit_factors": ("result_value_units", "medium", "sample_fraction", "parameter_name"),
     "method_map": ("analyte", "matrix", "prep_type", "analysis_method"),
