@@ -125,3 +125,53 @@ def test_header_matching_tiers(spark):
         7: (None, "none"),
         8: ("SiO2", "high"),
     }
+
+
+MATCHED_SCHEMA = "source_file string, col_idx int, header string, canonical string, score double, tier string"
+
+
+def test_drift_report_statuses(spark):
+    matched = spark.createDataFrame(
+        [
+            ("a.xlsx", 1, "Lab Number", "Lab Number", 1.0, "exact"),
+            ("a.xlsx", 2, "Sample Numbr", "Sample Number", 0.96, "high"),
+            ("a.xlsx", 3, "TP", "TP", 1.0, "exact"),
+            ("b.xlsx", 1, "Lab Number", "Lab Number", 1.0, "exact"),
+            ("b.xlsx", 2, "Sample Temp", None, 0.5, "none"),
+        ],
+        MATCHED_SCHEMA,
+    )
+    report = drift.schema_drift_report(matched, ["Lab Number", "Sample Number", "TP"])
+    got = sorted((r["source_file"], r["field"], r["status"], r["essential"]) for r in report.collect())
+    assert got == [
+        ("a.xlsx", "Lab Number", "exact", False),
+        ("a.xlsx", "Sample Number", "fuzzy", False),
+        ("a.xlsx", "TP", "exact", False),
+        ("b.xlsx", "Lab Number", "exact", False),
+        ("b.xlsx", "Sample Number", "missing", True),
+        ("b.xlsx", "Sample Temp", "new", False),
+        ("b.xlsx", "TP", "missing", False),
+    ]
+
+
+def test_conform_files_adds_missing_and_drops_unknown_and_empty_columns(spark):
+    schema = "source_file string, sheet string, row_idx int, col_idx int, cell_text string"
+    cells = spark.createDataFrame(
+        [
+            ("a.xlsx", "Data", 5, 1, "W1"), ("a.xlsx", "Data", 5, 2, "0.5"), ("a.xlsx", "Data", 5, 3, "6/1/2021"),
+            ("a.xlsx", "Data", 5, 4, "x"),
+            ("b.xlsx", "Data", 5, 1, "W2"), ("b.xlsx", "Data", 5, 2, None),
+        ],
+        schema,
+    )
+    kept = spark.createDataFrame(
+        [("a.xlsx", "Lab Number", 1), ("a.xlsx", "TP", 2), ("b.xlsx", "Lab Number", 1), ("b.xlsx", "TN", 2)],
+        "source_file string, canonical string, col_idx int",
+    )
+    expected = ["Lab Number", "TP", "TN", "DOC"]
+    out = drift.conform_files(cells, kept, expected, ["TP", "TN", "DOC"])
+    assert out.columns == ["source_file", "row_idx", "Lab Number", "TP", "TP Date"]
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("a.xlsx", 5, "W1", "0.5", "6/1/2021"), ("b.xlsx", 5, "W2", None, None)]
+    strict = drift.conform_files(cells, kept, expected, ["TP", "TN", "DOC"], drop_null_columns="any")
+    assert strict.columns == ["source_file", "row_idx", "Lab Number"]
