@@ -175,3 +175,40 @@ def test_conform_files_adds_missing_and_drops_unknown_and_empty_columns(spark):
     assert got == [("a.xlsx", 5, "W1", "0.5", "6/1/2021"), ("b.xlsx", 5, "W2", None, None)]
     strict = drift.conform_files(cells, kept, expected, ["TP", "TN", "DOC"], drop_null_columns="any")
     assert strict.columns == ["source_file", "row_idx", "Lab Number"]
+
+
+def test_limits_join_on_code_and_inclusive_dates(spark):
+    import datetime as dt
+
+    from labqc.operators import sheets
+
+    d = dt.date
+    melted = spark.createDataFrame(
+        [(1, "TP", d(2021, 6, 30)), (2, "TP", d(2021, 7, 10)), (3, "DOC", d(2020, 3, 15)), (4, "SiO2", d(2022, 1, 1)),
+         (5, "TP", None)],
+        "row_idx int, parameter string, analysis_date date",
+    )
+    limits = spark.createDataFrame(
+        [
+            ("TP a", "TP", "Phosphorus", "Total", "Nutrient", "Water", "mg/L", 0.002, 0.006, d(2015, 1, 1), d(2021, 6, 30)),
+            ("TP b", "TP", "Phosphorus", "Total", "Nutrient", "Water", "mg/L", 0.0016, 0.0048, d(2021, 7, 1), d(2099, 12, 31)),
+            ("TP c", "TP", "Phosphorus", "Total", "Nutrient", "Water", "mg/L", 0.0016, 0.0048, d(2021, 6, 15), d(2021, 7, 15)),
+            ("DOC a", "DOC", "Organic carbon", "Dissolved", "Nutrient", "Water", "mg/L", 0.05, 0.15, d(2015, 1, 1), d(2020, 2, 29)),
+            ("SiO2", "SiO2", "Silica", "Dissolved", None, "Water", "mg/L", 0.05, 0.15, d(2015, 1, 1), None),
+        ],
+        "analysis string, analyte_code string, characteristic_name string, filtered_fraction string, group_name string, "
+        "medium string, unit string, mdl double, lql double, start_date date, end_date date",
+    )
+    out = sheets.attach_limits(melted, limits)
+    got = sorted((r["row_idx"], r["analysis"]) for r in out.collect())
+    assert got == [(1, "TP a"), (1, "TP c"), (2, "TP b"), (2, "TP c"), (3, None), (4, None), (5, None)]
+
+
+def test_promoted_headers_name_date_columns(spark):
+    from labqc.operators import sheets
+
+    rows = [("f.xlsx", "Data", 4, i + 1, h) for i, h in enumerate([" TP ", "Date", "Date", None, "Date", "TN"])]
+    rows.append(("f.xlsx", "Data", 5, 1, "0.1"))
+    cells = spark.createDataFrame(rows, "source_file string, sheet string, row_idx int, col_idx int, cell_text string")
+    got = [(r["col_idx"], r["header"]) for r in sheets.promote_header(cells).orderBy("col_idx").collect()]
+    assert got == [(1, "TP"), (2, "TP Date"), (3, "TP Date Date"), (4, None), (5, None), (6, "TN")]
