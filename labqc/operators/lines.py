@@ -188,6 +188,21 @@ def with_dates(lines: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_lines(lab_rows: DataFrame, field_events: DataFrame, event_bottles: DataFrame) -> DataFrame:
+    """Field lines that find no field event, with the reason.
+
+    A line's bottle number is unreadable (null) or not registered under any event. These
+    lines cannot enter a deliverable, so they are reported rather than silently left out.
+    """
+    xw = event_crosswalk(field_events, event_bottles).select(F.col("sample_number").alias("bottle"))
+    field = with_bottle(drop_lab_controls(lab_rows))
+    lost = field.join(xw.filter(F.col("bottle").isNotNull()).distinct(), "bottle", "left_anti")
+    reason = F.when(F.col("bottle").isNull(), F.lit("unreadable bottle number")).otherwise(
+        F.lit("bottle not in register")
+    )
+    return lost.withColumn("reason", reason)
+
+
 def field_lines_with_events(
     lab_rows: DataFrame, field_events: DataFrame, event_bottles: DataFrame, how: str = "inner"
 ) -> DataFrame:

@@ -157,6 +157,11 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
         issue_rows(qc.unpaired_fractions(meas, profile), "unpaired fraction",
                    F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
     )
+    lost = lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles)
+    issues = issues.unionByName(
+        issue_rows(lost, "field line without event",
+                   F.concat_ws(" | ", "source_file", F.col("line_no").cast("string"), "client_sample_id", "reason"))
+    )
     return Edd(
         projects=projects_table(spark, activities.select("deliverable").distinct(), profile),
         locations=locations_table(activities, t.site_list, profile),

@@ -112,13 +112,8 @@ def unmatched_bottles(spark: SparkSession, folder: str) -> DataFrame:
     lab's sample IDs can be corrected before a run.
     """
     t = Tables(spark, folder)
-    xw = lines.event_crosswalk(t.field_events, t.event_bottles).select(F.col("sample_number").alias("bottle"))
-    field = lines.with_bottle(lines.drop_lab_controls(t.lab_rows))
-    lost = field.join(xw.filter(F.col("bottle").isNotNull()).distinct(), "bottle", "left_anti")
-    reason = F.when(F.col("bottle").isNull(), F.lit("unreadable bottle number")).otherwise(
-        F.lit("bottle not in register")
-    )
-    return lost.select(*LINE_ID, "client_sample_id", "bottle", reason.alias("reason"))
+    lost = lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles)
+    return lost.select(*LINE_ID, "client_sample_id", "bottle", "reason")
 
 
 def compose_ids(spark: SparkSession, folder: str) -> DataFrame:
