@@ -191,12 +191,27 @@ def write_edd(edd: Edd, dest: str, fmt: str = "parquet", overwrite: bool = False
             w.parquet(path)
 
 
+# Numeric columns of the deliverable tables; CSV text is read back into these types.
+NUMERIC_COLUMNS = {
+    "Locations": ("Latitude", "Longitude"),
+    "Results": ("Result_Text", "Method_Detection_Limit", "Lower_Quantification_Limit"),
+}
+
+
 def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read back the tables written by write_edd (deliverable from the folder name)."""
+    """Read back the tables written by write_edd (deliverable from the folder name).
+
+    CSV is read as text and the numeric columns are cast back, so a CSV round trip gives
+    the same values and types as the written tables.
+    """
     out = {}
     for name in (*TABLES, "Issues"):
         path = f"{dest}/{name}"
-        df = spark.read.option("header", True).option("escape", '"').csv(path) if fmt == "csv" else spark.read.parquet(path)
+        if fmt == "csv":
+            df = spark.read.option("header", True).option("escape", '"').csv(path)
+            df = df.withColumns({c: F.col(c).try_cast("double") for c in NUMERIC_COLUMNS.get(name, ()) if c in df.columns})
+        else:
+            df = spark.read.parquet(path)
         if "edd" in df.columns:
             df = df.withColumn("deliverable", F.regexp_replace("edd", "_edd$", "")).drop("edd")
         out[name] = df

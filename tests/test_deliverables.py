@@ -128,3 +128,17 @@ def test_compare_reports_rows_on_one_side_in_every_table(spark, results):
         ("Activities", "MTNW_GLAC_002_20220601_T_WATER_0", "present", None),
         ("Locations", "MTNW_GLAC_002", "present", None),
     ]
+
+
+def test_long_deliverable_survives_a_csv_round_trip(spark, data_dir):
+    built = edd_plan.build_long_edd(spark, os.path.join(data_dir, "sf0.001"))
+    dest = os.path.join(tempfile.mkdtemp(prefix="edd-"), "out")
+    edd_plan.write_edd(built, dest, fmt="csv")
+    back = edd_plan.read_edd(spark, dest, "csv")
+    cols = ["deliverable", "Activity_ID", "Characteristic_Name", "Result_Text", "Method_Detection_Limit",
+            "Lower_Quantification_Limit", "Result_Qualifier", "Result_Comment", "Source_Flags"]
+    assert dict(back["Results"].select(*cols).dtypes) == dict(built.results.select(*cols).dtypes)
+    want = Counter(tuple(r) for r in built.results.select(*cols).collect())
+    got = Counter(tuple(r) for r in back["Results"].select(*cols).collect())
+    assert got == want
+    assert back["Locations"].count() == built.locations.count()
