@@ -23,7 +23,7 @@ MAX_RULES, MAX_CONDITIONS = 12, 4
 MIN_PRECISION, MIN_COVERED = 0.9, 5
 # Words of a repeated passage.
 WINDOW = 5
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_distinct", "n_lines")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_distinct", "n_lines")
 SPACE = r" \t\n\x0B\f\r"
 
 
@@ -44,26 +44,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "doc_id",
         words.alias("words"),
         lines.alias("lines"),
-        F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
         chars_of("#*$%&|<>").alias("n_symbols"),
         chars_of(r"\p{Lu}").alias("n_upper"),
-        chars_of(r"!?|").alias("n_marks"),
     )
-    windows = F.when(
-        F.size("words") >= WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW))),
-    ).otherwise(F.array().cast("array<bigint>"))
-    hashed = read.select("*", windows.alias("windows"))
+    # Hashes of single words, then of runs of two, four and five, each made from two of the one before.
+    hashed = read.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    hashed = hashed.withColumn("twos", _joined("hashes", 1, "hashes", 1)).withColumn("fours", _joined("twos", 2, "twos", 2))
+    hashed = hashed.withColumn("windows", _joined("fours", 1, "hashes", 4)).drop("hashes", "twos", "fours")
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     # Only texts with a repeated window sort them; equal ones then stand side by side.
-    sorted_windows = F.when(repeats, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
+    sorted_windows = F.when(repeats, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))))
     placed = hashed.withColumn("sorted", sorted_windows).drop("windows")
 
     def repeated(x: Column, i: Column) -> Column:
         beside = [F.get("sorted", i + step)["hash"] for step in (-1, 1)]
         return F.coalesce(beside[0] == x["hash"], F.lit(False)) | F.coalesce(beside[1] == x["hash"], F.lit(False))
 
-    places = placed.withColumn("places", F.array_sort(F.transform(F.filter("sorted", repeated), lambda x: x["at"]))).drop("sorted")
+    places = placed.withColumn("places", F.sort_array(F.transform(F.filter("sorted", repeated), lambda x: x["at"]))).drop("sorted")
     covered = F.aggregate(
         "places",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-WINDOW).alias("last")),
@@ -73,17 +70,22 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return places.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        "word_chars",
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         "n_upper",
-        "n_marks",
         F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
         F.size("lines").cast("long").alias("n_lines"),
     )
 
 
+def _joined(first: str, fewer: int, second: str, shift: int) -> Column:
+    """Hashes of each element of `first`, but for the last `fewer`, with the element of `second` that stands `shift` places on."""
+    n = F.greatest(F.size(first) - fewer, F.lit(0))
+    return F.zip_with(F.slice(first, F.lit(1), n), F.slice(second, F.lit(shift + 1), n), lambda a, b: F.xxhash64(a, b))
+
+
 def statistics() -> dict[str, Column]:
     """What the rules look at: ratios of the counts, so that long and short texts compare."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
@@ -91,7 +93,6 @@ def statistics() -> dict[str, Column]:
         "words": F.col("n_words").cast("double"),
         "word_length": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "marks_per_word": F.col("n_marks") / words,
         "upper_share": F.col("n_upper") / chars,
         "distinct_share": F.col("n_distinct") / words,
         "repeat_share": F.col("n_repeat_words") / words,
@@ -240,7 +241,10 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Only as many texts are read for the rules as give about the sample that `learn` takes.
     share = min(1.0, 1.2 * SAMPLE_DOCS / max(1, labels.where("quality IS NOT NULL").count()))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)
-    rules = learn(text_counts(docs.where(chosen)), labels)
+    rules = learn(materialize(text_counts(docs.where(chosen))), labels)
     # The document travels along in the place of its ID.
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
-    return judge(text_counts(whole), rules).where("kept").select("doc_id.*")
+    # A verdict that also reads the row number stays where it is: the optimizer would otherwise move the
+    # filter below the counts and work them out several times over.
+    stays = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judge(text_counts(whole), rules).withColumn("stays", stays).where("stays").select("doc_id.*")
