@@ -28,7 +28,7 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Encoded pieces that a worker remembers before it starts afresh, and the longest piece it keeps.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_CHARS = 64
 
 

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from labqc.llm.texts import ascii_words, slices
 
 GROUP_DOCS = 2048
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 # Pre-tokens of a word in ASCII: contractions, letters, single digits and runs of other characters.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
