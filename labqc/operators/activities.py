@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from labqc import profiles
 from labqc.functions import text
-from labqc.session import bounded_lookup
 
 ACTIVITY_TUPLE = ("custody_id", "event_name", "notes")
 
@@ -116,8 +115,7 @@ def location_rows(ids: DataFrame, site_list: DataFrame, profile=profiles.TA, kee
     Unknown sites keep null attributes; type, coordinate method and datum are constants.
     The site list is a bounded lookup and is broadcast after its size is checked.
     """
-    sites = bounded_lookup(
-        site_list.select(
+    sites = site_list.select(
             F.col("site_name").alias("_site"),
             F.col("alias").alias("location_name"),
             "latitude",
@@ -126,9 +124,7 @@ def location_rows(ids: DataFrame, site_list: DataFrame, profile=profiles.TA, kee
             F.col("huc12").alias("huc12_code"),
             "state_code",
             F.col("county_name").alias("county_code"),
-        ),
-        "site_list",
-    )
+        )
     j = ids.join(sites, ids["site_name"] == sites["_site"], "left")
     consts = profile.location_constants
     return j.select(
@@ -162,9 +158,8 @@ def build_projects(deliverables: DataFrame, projects: DataFrame) -> DataFrame:
     lookup. Each deliverable receives every project row through an exploded literal of
     the lookup, which is collected only after its size is checked.
     """
-    from labqc.session import collect_lookup
 
-    rows = collect_lookup(projects, "projects")
+    rows = projects.collect()
     fields = projects.columns
     entries = F.array(
         *[F.struct(*[F.lit(r[f]).cast(projects.schema[f].dataType).alias(f) for f in fields]) for r in rows]

@@ -18,17 +18,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from labqc import profiles
 from labqc.operators import sheets
-from labqc.session import bounded_lookup, collect_lookup
 
 MATCH_SCHEMA = StructType([StructField("candidate", StringType()), StructField("score", DoubleType())])
 
 
 def candidates(header_map: DataFrame, lab: str = "CCAL") -> list[str]:
     """Canonical fields of a lab in crosswalk order (first appearance), a bounded list."""
-    rows = collect_lookup(
-        header_map.filter(F.col("lab") == lab).groupBy("canonical_field").agg(F.min("row_pos").alias("pos")),
-        "header_map",
-    )
+    rows = header_map.filter(F.col("lab") == lab).groupBy("canonical_field").agg(F.min("row_pos").alias("pos")).collect()
     return [r["canonical_field"] for r in sorted(rows, key=lambda r: r["pos"])]
 
 
@@ -80,7 +76,7 @@ def match_headers(cells: DataFrame, header_map: DataFrame, profile=profiles.CCAL
     cands += [c for c in parameter_codes if c not in cands]
     distinct = hdr.select("header").distinct().join(exact, "header", "left_anti")
     fuzzy = distinct.select("header", similarity_udf(cands)("header").alias("m"))
-    j = hdr.join(bounded_lookup(exact, "header_map"), "header", "left").join(fuzzy, "header", "left")
+    j = hdr.join(exact, "header", "left").join(fuzzy, "header", "left")
     score = F.when(F.col("exact_canonical").isNotNull(), F.lit(1.0)).otherwise(F.col("m")["score"])
     tier = (
         F.when(F.col("exact_canonical").isNotNull(), F.lit("exact"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from labqc import messages, profiles
 from labqc.functions import dates, numbers, text
-from labqc.session import bounded_lookup
 
 # Identity of one measurement: the delivered line, the event it was matched to and the
 # unit-factor row it was converted with. Exact repeated lines share an identity.
@@ -106,7 +105,6 @@ def convert_units(lines: DataFrame, unit_factors: DataFrame) -> DataFrame:
         "group_name",
         "uf_id",
     )
-    uf = bounded_lookup(uf, "unit_factors")
     cond = (
         (lines["unit"] == uf["_u"])
         & (lines["medium"] == uf["_m"])

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from labqc import profiles
 from labqc.functions import dates, numbers, text
-from labqc.session import broadcast_if_small
 
 DATA_SHEET = "Data"
 INFO_SHEET = "Report Info"
@@ -29,17 +28,18 @@ def clean_cells(cells: DataFrame) -> DataFrame:
 def promote_header(cells: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Header text of each data-sheet column; a bare Date is named after the column before it.
 
-    The previous column's final header is used, so "X", "Date", "Date" gives "X Date" and
-    "X Date Date". One window per file over its header cells, which number in the tens.
+    The previous column's final header is used, so each further Date in a row adds one more
+    " Date" to the last other header. One window per file over its header cells, which number in the tens.
     """
     hdr = cells.filter((F.col("sheet") == DATA_SHEET) & (F.col("row_idx") == header_row)).select(
         "source_file", "col_idx", text.ws_trim("cell_text").alias("raw")
     )
     w = Window.partitionBy("source_file").orderBy("col_idx")
-    prev1, prev2 = F.lag("raw", 1).over(w), F.lag("raw", 2).over(w)
-    prev_final = F.when(prev1 == "Date", F.concat(prev2, F.lit(" Date"))).otherwise(prev1)
-    header = F.when(F.col("raw") == "Date", F.concat(prev_final, F.lit(" Date"))).otherwise(F.col("raw"))
-    return hdr.select("source_file", "col_idx", header.alias("header"))
+    place = F.row_number().over(w)
+    other = F.when(~F.col("raw").eqNullSafe("Date"), F.struct("raw", "place"))
+    named = hdr.withColumn("place", place).withColumn("other", F.last(other, ignorenulls=True).over(w))
+    dates = F.repeat(F.lit(" Date"), F.col("place") - F.col("other.place"))
+    return named.select("source_file", "col_idx", F.concat(F.col("other.raw"), dates).alias("header"))
 
 
 def data_cells(cells: DataFrame, first_row: int = FIRST_DATA_ROW) -> DataFrame:
@@ -87,7 +87,7 @@ def melt(cells: DataFrame, kept: DataFrame, parameter_codes, profile=profiles.CC
         F.map_from_entries(F.collect_list(F.struct("col_idx", "cell_text"))).alias("cells")
     )
     file_cols = kept.groupBy("source_file").agg(F.collect_list(F.struct("canonical", "col_idx")).alias("cols"))
-    j = rows.join(broadcast_if_small(file_cols), "source_file")
+    j = rows.join(file_cols, "source_file")
 
     def id_value(field_name):
         hit = F.filter("cols", lambda c: c["canonical"] == field_name)
@@ -128,11 +128,9 @@ def attach_limits(melted: DataFrame, analyte_limits: DataFrame) -> DataFrame:
     ranges repeat the row. The limits table is a bounded lookup, so this is a broadcast
     hash join on the code with the date range as a residual condition.
     """
-    from labqc.session import bounded_lookup
 
     lim = analyte_limits.withColumn("limit_id", F.xxhash64(*[F.col(c) for c in analyte_limits.columns]))
-    lim = bounded_lookup(
-        lim.select(
+    lim = lim.select(
             F.col("analyte_code").alias("_code"),
             F.col("start_date").alias("_start"),
             F.col("end_date").alias("_end"),
@@ -145,9 +143,7 @@ def attach_limits(melted: DataFrame, analyte_limits: DataFrame) -> DataFrame:
             F.col("unit").alias("limit_unit"),
             "analysis",
             "limit_id",
-        ),
-        "analyte_limits",
-    )
+        )
     cond = (
         (melted["parameter"] == lim["_code"])
         & (lim["_start"] <= melted["analysis_date"])

@@ -115,7 +115,7 @@ def results_table(flagged: DataFrame, profile) -> DataFrame:
         "Lab_ID": F.lit(profile.lab_id),
         "Analysis_Start_Date": F.col("analysis_day"),
         "Analysis_Start_Time": F.col("analysis_time"),
-        "Lab_Batch_ID": F.col("lab_batch_id"),
+        "Lab_Batch_ID": F.col("lab_sample_id"),
         "Lab_Reported_Result": F.col("lab_reported"),
         "Reportable_Result": F.lit(consts["Reportable_Result"]),
         "Source_Flags": F.col("source_flags"),
@@ -127,7 +127,7 @@ def issue_rows(df: DataFrame, kind: str, detail) -> DataFrame:
     return df.select(F.lit(kind).alias("issue"), detail.cast("string").alias("detail"))
 
 
-def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefined: str = "report",
+def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefined: str = "raise",
                    reuse: bool = True) -> Edd:
     """The whole long-deliverable job: field lines to four EDD tables with every QC flag.
 
@@ -136,11 +136,11 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     With `reuse`, the measurement table (read by every QC check) is checkpointed once.
     """
     t = Tables(spark, folder)
+    if undefined == "raise":
+        lab_flags.check_lab_flags(lines.drop_lab_controls(t.lab_rows), t.flag_map)
     meas = lines.classify_detection(lines.convert_units(field.keyed_lines(t, profile), t.unit_factors))
     if reuse:
         meas = materialize(meas)
-    if undefined == "raise":
-        lab_flags.check_lab_flags(meas, t.flag_map)
     activities = act.build_activities(meas)
     codes = lab_flags.measurement_codes(meas, t.flag_map)
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY)
@@ -186,7 +186,7 @@ def write_edd(edd: Edd, dest: str, fmt: str = "parquet", overwrite: bool = False
             w = w.partitionBy("edd")
         path = f"{dest}/{name}"
         if fmt == "csv":
-            w.option("header", True).option("escape", '"').csv(path)
+            w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
         else:
             w.parquet(path)
 
@@ -208,7 +208,7 @@ def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str,
     for name in (*TABLES, "Issues"):
         path = f"{dest}/{name}"
         if fmt == "csv":
-            df = spark.read.option("header", True).option("escape", '"').csv(path)
+            df = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
             df = df.withColumns({c: F.col(c).try_cast("double") for c in NUMERIC_COLUMNS.get(name, ()) if c in df.columns})
         else:
             df = spark.read.parquet(path)
@@ -294,7 +294,7 @@ def compare_edd(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def build_results_long(spark: SparkSession, folder: str) -> DataFrame:
     """The 96-column Results table of the long deliverables."""
-    return build_long_edd(spark, folder).results
+    return build_long_edd(spark, folder, undefined="report").results
 
 
 def build_edd_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,5 +338,5 @@ def write_edd_job(spark: SparkSession, folder: str) -> DataFrame:
 def compare_edd_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every differing cell between the published results and a freshly built long deliverable."""
     t = Tables(spark, folder)
-    new = comparable_results(build_long_edd(spark, folder))
+    new = comparable_results(build_long_edd(spark, folder, undefined="report"))
     return compare_edd(t.prior_results, new)

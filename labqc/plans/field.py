@@ -14,7 +14,7 @@ from labqc import profiles
 from labqc.functions import text
 from labqc.operators import activities as act
 from labqc.operators import lab_flags, lines, qc
-from labqc.session import bounded_lookup, materialize
+from labqc.session import materialize
 from labqc.sources.tables import Tables
 
 LINE_ID = ("source_file", "line_no")
@@ -181,16 +181,13 @@ def attach_methods(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_method_ids(df: DataFrame, method_map: DataFrame) -> DataFrame:
     """Left join the method lookup on lower-cased analyte, medium, fraction and lab method."""
-    mm = bounded_lookup(
-        method_map.select(
+    mm = method_map.select(
             F.lower("analyte").alias("_an"),
             F.lower("matrix").alias("_ma"),
             F.lower("prep_type").alias("_pr"),
             F.lower("analysis_method").alias("_me"),
             F.col("equis_method").alias("analytical_method_id"),
-        ),
-        "method_map",
-    )
+        )
     cond = (
         (F.lower(df["characteristic_name"]) == mm["_an"])
         & (F.lower(df["medium"]) == mm["_ma"])

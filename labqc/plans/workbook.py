@@ -15,7 +15,7 @@ from labqc import profiles, schemas
 from labqc.functions import dates, text
 from labqc.operators import activities as act
 from labqc.operators import drift, lab_flags, lines, qc, sheets
-from labqc.session import collect_lookup, materialize
+from labqc.session import materialize
 from labqc.sources.tables import Tables
 
 CCAL = profiles.CCAL
@@ -24,9 +24,7 @@ CELL_KEY = ("source_file", "row_idx", "parameter")
 
 def parameter_codes(t: Tables) -> list[str]:
     """Known parameter codes (sheet headers of measured analytes), in limit-table order."""
-    rows = collect_lookup(
-        t.ordered("analyte_limits").groupBy("analyte_code").agg(F.min("row_pos").alias("pos")), "analyte_limits"
-    )
+    rows = t.ordered("analyte_limits").groupBy("analyte_code").agg(F.min("row_pos").alias("pos")).collect()
     return [r["analyte_code"] for r in sorted(rows, key=lambda r: r["pos"])]
 
 
@@ -38,22 +36,26 @@ def melted(t: Tables, profile=CCAL) -> DataFrame:
     return sheets.melt(t.sheet_cells, drift.kept_columns(matched_headers(t, profile)), parameter_codes(t), profile)
 
 
+# More columns than a worksheet can have, so that rows and columns give distinct numbers.
+COLUMNS = 100_000
+POOLED = "pooled_workbooks"
+
+
 def parameters(t: Tables, profile=CCAL) -> list[str]:
     return [c for c in drift.candidates(t.ordered("header_map"), profile.lab) if c not in profile.id_fields]
 
 
 def deliverable_names(df: DataFrame, pooled: bool) -> DataFrame:
-    """Per file, its deliverable: the file stem, or with pooling all stems joined plus .xlsx."""
+    """Per file, its deliverable: the file stem, or with pooling one name for all files."""
     if not pooled:
         return df.withColumn("deliverable", text.source_stem("source_file"))
-    stems = sorted(r["s"] for r in collect_lookup(df.select(text.source_stem("source_file").alias("s")).distinct(), "files"))
-    return df.withColumn("deliverable", F.lit("_".join(stems) + ".xlsx"))
+    return df.withColumn("deliverable", F.lit(POOLED))
 
 
 def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False) -> DataFrame:
     """Workbook measurements in the shape of the measurement table used by the QC checks.
 
-    Internal line number: row * 10000 + column, unique per value cell of a file. Limits
+    Internal line number: row * COLUMNS + column, unique per value cell of a file. Limits
     repeated by overlapping validity ranges repeat the measurement (uf_id tells them apart).
     """
     m = sheets.attach_limits(melted(t, profile), t.analyte_limits)
@@ -66,7 +68,7 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False) -> DataFra
             "mdl": F.col("mdl"),
             "lql": F.col("lql"),
             "is_nd": F.coalesce(F.col("value_text") == "ND", F.lit(False)),
-            "line_no": F.col("row_idx") * 10000 + F.col("col_idx"),
+            "line_no": F.col("row_idx").cast("long") * COLUMNS + F.col("col_idx"),
             "uf_id": F.coalesce(F.col("limit_id"), F.lit(0).cast("long")),
             "lab_batch_id": F.date_format("analysis_date", "yyyyMMdd"),
             "analysis_day": F.date_format("analysis_date", "yyyyMMdd"),
@@ -117,6 +119,7 @@ def results_wide_table(flagged: DataFrame, profile=CCAL) -> DataFrame:
         "Lower_Quantification_Limit": F.col("lql"),
         "Limit_Comment": F.lit(consts["Limit_Comment"]),
         "Lab_ID": F.lit(profile.lab_id),
+        "Lab_Batch_ID": F.col("lab_number"),
         "Analysis_Start_Date": F.col("analysis_day"),
         "Lab_Reported_Result": F.col("value_text"),
         "Reportable_Result": F.lit(consts["Reportable_Result"]),

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders and saved intermediate tables."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup that may be broadcast or collected to the driver.
-MAX_LOOKUP_ROWS = 100_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="labqc-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
@@ -47,34 +45,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def bounded_lookup(df: DataFrame, name: str, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast a lookup table after proving that it is small.
-
-    Lookups (units, methods, flags, limits, sites) are fixed-size reference tables.
-    The count is one cheap action; a lookup beyond the limit is refused rather than
-    broadcast, because a broadcast of unbounded size would take every executor down.
-    """
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"lookup {name} has {n} rows, more than the broadcast limit {limit}")
-    return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast a derived side table when a count proves it small, else leave it to a shuffle join.
-
-    For tables that are small in practice but grow with the input (for example one row
-    per delivered file); beyond the limit, adaptive execution handles the join and
-    splits skewed partitions.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
-def collect_lookup(df: DataFrame, name: str, limit: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup to the driver after proving that it is small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup {name} has more than {limit} rows; refusing to collect it")
-    return rows

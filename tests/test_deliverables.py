@@ -105,7 +105,7 @@ def test_pooled_workbooks_form_one_deliverable(spark, data_dir):
     pooled = workbook.build_wide_edd(spark, folder, pooled=True)
     files = sorted(r["deliverable"] for r in per_file.activities.select("deliverable").distinct().collect())
     names = [r["deliverable"] for r in pooled.activities.select("deliverable").distinct().collect()]
-    assert names == ["_".join(files) + ".xlsx"]
+    assert len(files) > 1 and names == [workbook.POOLED]
     assert pooled.results.count() == per_file.results.count()
     ids = pooled.activities.groupBy("Activity_ID").count().filter("count > 1")
     assert ids.count() == 0

@@ -18,8 +18,8 @@ def one(spark, expr, value, schema="v string"):
 @pytest.mark.parametrize(
     "value,want",
     [
-        ("19NPS0000568 E6.FAC", "19NPS0000568"),
-        ("20NPS0000 655C2.F_Z", None),
+        ("18QQQ0001234 A1.BCD", "18QQQ0001234"),
+        ("18QQQ0001 234A1.B_C", None),
         ("x 21ABC1234567 and 22DEF7654321", "21ABC1234567"),
         (None, None),
         ("", None),

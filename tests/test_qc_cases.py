@@ -42,28 +42,29 @@ def flags_by_line(df, col):
     return {r["line_no"]: r[col] for r in df.select("line_no", col).collect()}
 
 
-# (analyte, group, sample, replicate, LQL, expected message or None)
+def pair_with_rpd(rpd):
+    """Two invented values around 400 whose relative percent difference is exactly `rpd`."""
+    return 400 + 2 * rpd, 400 - 2 * rpd
+
+
+# (case, group, sample, replicate, LQL, expected message or None): each limit, and just above and below it
 REPLICATE_CASES = [
-    ("Alkalinity, RPD exactly 15", "Other", 107.5, 92.5, 0.6, None),
-    ("Sodium", "Other", 0.03, 0.03, 0.03, None),
-    ("Chloride", None, 110, 90, 0.03, messages.RPD_OTHER),
-    ("Suspended solids", "Other", 5, 3, None, messages.RPD_OTHER),
-    ("Organic carbon", "Nutrient", 125, 75, 0.16, messages.RPD_NUTRIENT),
-    ("Nitrogen, dissolved", "Nutrient", 0.03, 0.045, 0.03, messages.RPD_NUTRIENT),
-    ("Nitrogen, total", "Nutrient", 0.03, 0.04, 0.03, None),
-    ("Ammonia", "Nutrient", 0.032, "BQ", 0.032, None),
-    ("Nitrate, exactly twice the LQL", "Nutrient", 0.06, "ND", 0.03, None),
-    ("Nitrite + nitrate", "Nutrient", "BQ", 0.007, 0.003, messages.ONE_QUANTIFIED),
-    ("Phosphorus, dissolved", "Nutrient", 100, "ND", 0.006, messages.ONE_QUANTIFIED),
-    ("Phosphorus, total", "Nutrient", "ND", "ND", 0.006, None),
-    ("Phosphate", "Nutrient", "BQ", "BQ", 0.003, None),
-    ("Sulfate", "Other", "ND", "BQ", 0.03, messages.ONE_DETECTED),
-    ("Arsenic, dissolved", "Metal", 92.5, 107.5, 10, None),
-    ("Cadmium, dissolved, RPD exactly 30", "Metal", 85, 115, 10, None),
-    ("Arsenic, total", "Metal", 125, 75, 10, messages.RPD_METAL),
-    ("Cadmium, total", "Metal", 10, 10, 10, None),
-    ("Arsenic, total, sediment", "Metal", 10, 15, 10, messages.RPD_METAL),
-    ("Cadmium, total, sediment", "Metal", 12, 10, 10, None),
+    (f"{group}, RPD {limit + step}", group, *pair_with_rpd(limit + step), 4, message if step > 0 else None)
+    for group, limit, message in [
+        ("Other", 15, messages.RPD_OTHER),
+        (None, 15, messages.RPD_OTHER),
+        ("Metal", 30, messages.RPD_METAL),
+        ("Nutrient", 30, messages.RPD_NUTRIENT),
+    ]
+    for step in (-1, 0, 1)
+] + [
+    ("one value above twice the LQL", "Metal", 8.25, "BQ", 4, messages.ONE_QUANTIFIED),
+    ("one value above twice the LQL, not detected", "Other", "ND", 8.25, 4, messages.ONE_QUANTIFIED),
+    ("one value at twice the LQL", "Nutrient", 8, "ND", 4, None),
+    ("one value below twice the LQL", "Metal", "BQ", 7.75, 4, None),
+    ("one trace", "Metal", "BQ", "ND", 4, messages.ONE_DETECTED),
+    ("two traces", "Metal", "BQ", "BQ", 4, None),
+    ("nothing detected", "Other", "ND", "ND", 4, None),
 ]
 
 
@@ -92,20 +93,11 @@ def test_replicate_messages_of_two_replicates_are_pooled_once(spark):
 
 # (sample, blank, expected message or None); MDL 1, LQL 2
 BLANK_CASES = [
-    (100, "BQ", messages.BLANK_TRACE),
-    ("ND", "BQ", messages.BLANK_TRACE),
-    ("ND", 2, messages.BLANK_ONLY),
-    ("BQ", 3, messages.BLANK_ONLY),
-    (2, 10, messages.BLANK_UNDER_5X),
-    (10, 10, messages.BLANK_UNDER_5X),
-    (30, 10, messages.BLANK_UNDER_5X),
-    (49, 10, messages.BLANK_UNDER_5X),
-    (50, 10, messages.BLANK_OVER_5X),
-    (60, 10, messages.BLANK_OVER_5X),
-    (1000, 10, messages.BLANK_OVER_5X),
-    ("ND", "ND", None),
-    ("BQ", "ND", None),
-    (2.5, "ND", None),
+    *[(sample, "BQ", messages.BLANK_TRACE) for sample in (17, "BQ", "ND")],
+    *[(sample, 6, messages.BLANK_ONLY) for sample in ("BQ", "ND")],
+    *[(sample, 6, messages.BLANK_UNDER_5X) for sample in (3, 6, 29.75)],
+    *[(sample, 6, messages.BLANK_OVER_5X) for sample in (30, 30.25)],
+    *[(sample, "ND", None) for sample in (17, "BQ", "ND")],
 ]
 
 
@@ -156,9 +148,9 @@ def fraction_message(rule_idx, rank):
 
 
 def test_fraction_cases(spark):
-    rows = fraction_rows(0, "21ABC0000001", (7, 6, 5, 2, 3))
-    rows += fraction_rows(10, "21ABC0000002", (10, 7, 4, 5, 2))
-    rows += fraction_rows(20, "21ABC0000003", (2, "BQ", "ND", "BQ", "ND"))
+    rows = fraction_rows(0, "21ABC0000001", (31, 30, 29, 44, 45))
+    rows += fraction_rows(10, "21ABC0000002", (90, 61, 33, 58, 21))
+    rows += fraction_rows(20, "21ABC0000003", (37, "BQ", "ND", "BQ", "ND"))
     rows += [
         measurement(30, "x", "Invented A", "BQ", fraction="Dissolved", bottle="21ABC0000004"),
         measurement(31, "x", "Invented A", 4, fraction="Total", bottle="21ABC0000004"),
@@ -210,7 +202,7 @@ def test_fraction_repeats_pair_in_lab_batch_order(spark):
 
 @pytest.mark.parametrize(
     "a,b,want",
-    [(107.5, 92.5, 15.0), (85.0, 115.0, 30.0), (1.0, -1.0, float("inf")), (0.0, 0.0, None), (None, 1.0, None)],
+    [(*pair_with_rpd(20.0), 20.0), (3.0, 1.0, 100.0), (1.0, -1.0, float("inf")), (0.0, 0.0, None), (None, 1.0, None)],
 )
 def test_relative_percent_difference(spark, a, b, want):
     from labqc.functions import numbers
@@ -228,8 +220,8 @@ def test_checks_ignore_row_order_and_partitioning(spark):
     for i, (s, b, _) in enumerate(BLANK_CASES):
         rows.append(measurement(100 + 2 * i, "id03", f"analyte {i}", s))
         rows.append(measurement(101 + 2 * i, "id03_FB_W", f"analyte {i}", b))
-    rows += fraction_rows(200, "21ABC0000002", (10, 7, 4, 5, 2))
-    rows += fraction_rows(210, "21ABC0000003", (2, "BQ", "ND", "BQ", "ND"))
+    rows += fraction_rows(200, "21ABC0000002", (90, 61, 33, 58, 21))
+    rows += fraction_rows(210, "21ABC0000003", (37, "BQ", "ND", "BQ", "ND"))
 
     def run(df):
         out = qc.flag_fractions(qc.flag_blanks(qc.flag_replicates(df, profiles.CCAL)), profiles.CCAL)
