@@ -166,3 +166,22 @@ def decode(ids: Column, ranks: bytes) -> Column:
         return pa.array([vocabulary.decode(np.frombuffer(i or b"", dtype="<u4")) for part in slices(column) for i in part], pa.binary())
 
     return run(ids).alias("decoded")
+
+
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """Token IDs of each text, as `encode` returns them, and the bytes that they decode to.
+
+    One function does both, because Spark would encode each text twice for `decode(encode(text))`
+    beside `encode(text)`.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def run(column: pa.Array) -> pa.Array:
+        vocabulary, encoded, decoded = _vocabulary(ranks), [], []
+        for part in slices(column):
+            for ids in vocabulary.encode(part):
+                encoded.append(ids.tobytes())
+                decoded.append(vocabulary.decode(ids))
+        return pa.StructArray.from_arrays([pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return run(text)

@@ -88,13 +88,12 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Token IDs of every document as a digest, and a digest of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = ids.withColumn("decoded", byte_bpe.decode(F.col("ids"), ranks))
-    return decoded.select(
+    coded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

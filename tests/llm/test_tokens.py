@@ -28,6 +28,9 @@ def test_byte_bpe_matches_the_library_and_decodes(spark, docs, texts, tokenizer_
         text = texts[row["doc_id"]] or ""
         assert np.frombuffer(row["ids"], dtype="<u4").tolist() == want.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.*")
+    separate = ids.select("*", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
+    assert both.exceptAll(separate).isEmpty() and both.count() == docs.count()
 
 
 def test_byte_bpe_on_random_characters(tokenizer_dir):
