@@ -8,6 +8,7 @@ one pass instead of one loop iteration per file.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from labqc.operators import activities as act
 from labqc.operators import diff, lab_flags, lines, qc
 from labqc.plans import field
 from labqc.session import materialize, work_dir
+from labqc.sources import versions
 from labqc.sources.tables import Tables
 
 TABLES = ("Projects", "Locations", "Activities", "Results")
@@ -124,7 +126,14 @@ def results_table(flagged: DataFrame, profile) -> DataFrame:
 
 
 def issue_rows(df: DataFrame, kind: str, detail) -> DataFrame:
-    return df.select(F.lit(kind).alias("issue"), detail.cast("string").alias("detail"))
+    """Issues of one kind; `df` names the deliverable that each belongs to."""
+    return df.select("deliverable", F.lit(kind).alias("issue"), detail.cast("string").alias("detail"))
+
+
+def unpaired_by_deliverable(meas: DataFrame, profile) -> DataFrame:
+    """Unpaired fractions, in every deliverable that holds lines of the bottle."""
+    bottles = meas.select("bottle", "deliverable").distinct()
+    return qc.unpaired_fractions(meas, profile).join(bottles, "bottle")
 
 
 def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefined: str = "raise",
@@ -152,12 +161,15 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     results = results_table(flagged, profile)
 
     activities = activities.withColumn("deliverable", deliverable_of("activity_start_date", profile))
-    issues = issue_rows(lab_flags.undefined_lab_flags(meas, t.flag_map), "undefined lab flag", F.col("lab_flag"))
+    named = meas.withColumn("deliverable", deliverable_of("collection_day", profile))
+    unknown = lab_flags.undefined_lab_flags(named, t.flag_map, keep=("deliverable",))
+    issues = issue_rows(unknown, "undefined lab flag", F.col("lab_flag"))
     issues = issues.unionByName(
-        issue_rows(qc.unpaired_fractions(meas, profile), "unpaired fraction",
+        issue_rows(unpaired_by_deliverable(named, profile), "unpaired fraction",
                    F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
     )
-    lost = lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles)
+    lost = lines.with_dates(lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles))
+    lost = lost.withColumn("deliverable", deliverable_of("collection_day", profile))
     issues = issues.unionByName(
         issue_rows(lost, "field line without event",
                    F.concat_ws(" | ", "source_file", F.col("line_no").cast("string"), "client_sample_id", "reason"))
@@ -171,19 +183,34 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     )
 
 
+def refuse_stored(edd: Edd, dest: str, fmt: str) -> None:
+    """Stop when the destination already holds one of the deliverables."""
+    spark = edd.projects.sparkSession
+    old = [t.select("edd") for n in (*TABLES, "Issues") if (t := versions.stored(spark, f"{dest}/{n}", fmt)) is not None]
+    if not old:
+        return
+    names = edd.projects.select(F.concat("deliverable", F.lit("_edd")).alias("edd")).distinct()
+    clash = names.join(reduce(DataFrame.unionByName, old).distinct(), "edd", "left_semi").orderBy("edd").head(1)
+    if clash:
+        raise FileExistsError(f"{dest} already holds {clash[0]['edd']}: write elsewhere or ask to overwrite")
+
+
 def write_edd(edd: Edd, dest: str, fmt: str = "parquet", overwrite: bool = False) -> None:
     """Write each table partitioned by deliverable, in folders named <deliverable>_edd.
 
-    Refuses to write over existing output unless `overwrite`; then only the deliverables
-    being written are replaced. CSV output has a header and doubles embedded quotes.
+    New deliverables join those already at the destination. One that is there already is
+    refused before anything is written, unless `overwrite`; then only the deliverables being
+    written are replaced, with their issues. CSV output has a header and doubles embedded quotes.
     """
-    for name, df in {**edd.tables(), "Issues": edd.issues}.items():
-        out = df.withColumn("edd", F.concat(F.col("deliverable"), F.lit("_edd"))).drop("deliverable") if "deliverable" in df.columns else df
-        w = out.write.mode("overwrite" if overwrite else "errorifexists")
+    if not overwrite:
+        refuse_stored(edd, dest, fmt)
+    # A deliverable without issues gets an empty one, so that it replaces those of its former version.
+    issues = edd.issues.join(edd.projects.select("deliverable").distinct(), "deliverable", "full_outer")
+    for name, df in {**edd.tables(), "Issues": issues}.items():
+        out = df.withColumn("edd", F.concat(F.col("deliverable"), F.lit("_edd"))).drop("deliverable")
+        w = out.write.mode("overwrite" if overwrite else "append").partitionBy("edd")
         if overwrite:
             w = w.option("partitionOverwriteMode", "dynamic")
-        if "edd" in out.columns:
-            w = w.partitionBy("edd")
         path = f"{dest}/{name}"
         if fmt == "csv":
             w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
@@ -212,9 +239,8 @@ def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str,
             df = df.withColumns({c: F.col(c).try_cast("double") for c in NUMERIC_COLUMNS.get(name, ()) if c in df.columns})
         else:
             df = spark.read.parquet(path)
-        if "edd" in df.columns:
-            df = df.withColumn("deliverable", F.regexp_replace("edd", "_edd$", "")).drop("edd")
-        out[name] = df
+        out[name] = df.withColumn("deliverable", F.regexp_replace("edd", "_edd$", "")).drop("edd")
+    out["Issues"] = out["Issues"].filter(F.col("issue").isNotNull())
     return out
 
 
@@ -315,9 +341,8 @@ def write_edd_manifest(spark: SparkSession, dest: str, fmt: str = "parquet") ->
     """Rows per written table and deliverable, read back from the written files."""
     parts = []
     for name, df in read_edd(spark, dest, fmt).items():
-        if "deliverable" in df.columns:
-            parts.append(df.groupBy("deliverable").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("table_name"), "deliverable", "n_rows"))
+        parts.append(df.groupBy("deliverable").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "deliverable", "n_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -335,8 +360,11 @@ def write_edd_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_edd_manifest(spark, long_dest, "csv").unionByName(write_edd_manifest(spark, wide_dest, "parquet"))
 
 
-def compare_edd_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every differing cell between the published results and a freshly built long deliverable."""
-    t = Tables(spark, folder)
-    new = comparable_results(build_long_edd(spark, folder, undefined="report"))
-    return compare_edd(t.prior_results, new)
+def compare_edd_job(spark: SparkSession, folder: str, profile=profiles.TA) -> DataFrame:
+    """Every difference between the lab's published results and a freshly built long deliverable.
+
+    The new results are computed once and saved, since each table's comparison reads them.
+    """
+    old = Tables(spark, folder).prior_results.filter(F.col("lab_id") == profile.history_lab_id)
+    new = materialize(comparable_results(build_long_edd(spark, folder, profile, undefined="report")))
+    return compare_edd(old, new)

@@ -15,7 +15,7 @@ from labqc import profiles, schemas
 from labqc.functions import dates, text
 from labqc.operators import activities as act
 from labqc.operators import drift, lab_flags, lines, qc, sheets
-from labqc.session import materialize
+from labqc.session import materialize, work_dir
 from labqc.sources.tables import Tables
 
 CCAL = profiles.CCAL
@@ -135,13 +135,16 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
     meas = materialize(sheet_measurements(t, profile, pooled))
     activities = wide_activities(meas)
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY, scope=("deliverable",))
-    flagged = wide_flags(meas, profile, extra=(ids,)).filter(F.col("activity_id").isNotNull())
+    flagged = wide_flags(meas, profile, extra=(ids,)).filter("activity_id IS NOT NULL AND characteristic_name IS NOT NULL")
     results = results_wide_table(flagged, profile)
-    issues = edd.issue_rows(qc.unpaired_fractions(meas, profile), "unpaired fraction",
+    issues = edd.issue_rows(edd.unpaired_by_deliverable(meas, profile), "unpaired fraction",
                             F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
-    no_event = meas.filter(F.col("event_id") == -1).select("source_file", "sample_number").distinct()
+    no_event = meas.filter(F.col("event_id") == -1).select("deliverable", "source_file", "sample_number").distinct()
     issues = issues.unionByName(edd.issue_rows(no_event, "sample without field event",
                                                F.concat_ws(" | ", "source_file", "sample_number")))
+    no_limits = meas.filter(F.col("characteristic_name").isNull())
+    issues = issues.unionByName(edd.issue_rows(no_limits, "measurement without valid limits",
+                                               F.concat_ws(" | ", "source_file", "sample_number", "parameter")))
     return edd.Edd(
         projects=edd.projects_table(spark, activities.select("deliverable").distinct(), profile),
         locations=edd.locations_table(activities, t.site_list, profile),
@@ -257,5 +260,9 @@ def flag_fractions_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_edd_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole workbook job, per file: the Results table (with Projects, Locations, Activities built alongside)."""
-    return build_wide_edd(spark, folder).results
+    """Whole workbook job, per file: build all four tables, write them, return the Results read back."""
+    from labqc.plans import edd
+
+    dest = work_dir(spark, "edd_wide", fresh=True)
+    edd.write_edd(build_wide_edd(spark, folder), dest)
+    return edd.read_edd(spark, dest)["Results"]

@@ -71,7 +71,7 @@ def test_write_read_back_and_refuse_overwrite(spark, results, fmt):
         name: results.select("deliverable", "activity_id", "result_qualifier", "result_text")
         for name in ("projects", "locations", "activities", "results")
     }
-    issues = spark.createDataFrame([("unpaired fraction", "x")], "issue string, detail string")
+    issues = spark.createDataFrame([("TA_2021", "unpaired fraction", "x")], "deliverable string, issue string, detail string")
     deliverable = edd_plan.Edd(issues=issues, **tables)
     dest = os.path.join(tempfile.mkdtemp(prefix="edd-"), "out")
     edd_plan.write_edd(deliverable, dest, fmt=fmt)
@@ -88,6 +88,29 @@ def test_write_read_back_and_refuse_overwrite(spark, results, fmt):
     assert edd_plan.read_edd(spark, dest, fmt)["Results"].count() == len(RESULTS)
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_deliverables_share_a_folder_and_keep_their_issues(spark, results, fmt):
+    def deliverable(name, text, *details):
+        rows = results.filter(F.col("deliverable") == "TA_2022").select(
+            F.lit(name).alias("deliverable"), "activity_id", F.lit(text).alias("note"))
+        issues = spark.createDataFrame([(name, "made up", d) for d in details], "deliverable string, issue string, detail string")
+        return edd_plan.Edd(rows, rows, rows, rows, issues)
+
+    def stored(table, column):
+        return sorted((r["deliverable"], r[column]) for r in edd_plan.read_edd(spark, dest, fmt)[table].collect())
+
+    dest = os.path.join(tempfile.mkdtemp(prefix="edd-"), "out")
+    edd_plan.write_edd(deliverable("A", "  padded ", "a1", "a2"), dest, fmt)
+    edd_plan.write_edd(deliverable("B", "two\nlines", "b1"), dest, fmt)
+    assert stored("Results", "note") == [("A", "  padded "), ("B", "two\nlines")]
+    assert stored("Issues", "detail") == [("A", "a1"), ("A", "a2"), ("B", "b1")]
+    with pytest.raises(FileExistsError):
+        edd_plan.write_edd(deliverable("B", "again", "b2"), dest, fmt)
+    edd_plan.write_edd(deliverable("B", "again"), dest, fmt, overwrite=True)
+    assert stored("Results", "note") == [("A", "  padded "), ("B", "again")]
+    assert stored("Issues", "detail") == [("A", "a1"), ("A", "a2")]
+
+
 def test_corrections_can_strip_the_lab_token_first(spark, results):
     id_map = spark.createDataFrame(
         [("MTNW_GLAC_001_20210601_Water_1", "MTNW_GLAC_001_20210601_Water_9")], "activity_id string, new_activity_id string"

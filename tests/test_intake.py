@@ -45,7 +45,7 @@ def test_resubmission_replaces_only_its_own_job(spark):
 
     revised = spark.createDataFrame([("TA_20210601_1_rev1.csv", 2, "Lead")], schema)
     lab_csv.upsert_deliveries(lab_csv.resolve_resubmissions(revised), target)
-    stored = spark.read.parquet(target)
+    stored = lab_csv.read_deliveries(spark, target)
     got = sorted((r["job"], r["source_file"], r["line_no"]) for r in stored.collect())
     assert got == [
         ("TA_20210601_1.csv", "TA_20210601_1_rev1.csv", 2),
@@ -53,6 +53,25 @@ def test_resubmission_replaces_only_its_own_job(spark):
     ]
     # Running the same upsert again leaves the table unchanged.
     lab_csv.upsert_deliveries(lab_csv.resolve_resubmissions(revised), target)
-    again = spark.read.parquet(target)
+    again = lab_csv.read_deliveries(spark, target)
     assert again.count() == 2
     assert again.filter(F.col("revision") == 1).count() == 1
+
+    # An original that arrives after its revision does not bring its lines back.
+    lab_csv.upsert_deliveries(lab_csv.resolve_resubmissions(first), target)
+    late = lab_csv.read_deliveries(spark, target)
+    assert sorted((r["source_file"], r["line_no"]) for r in late.collect()) == [
+        ("TA_20210601_1_rev1.csv", 2), ("TA_20210602_2.csv", 2)]
+
+
+def test_a_rerun_replaces_its_run_alone(spark):
+    schema = "source_file string, line_no int, analyte string"
+    lines = spark.createDataFrame([("a.csv", 2, "Lead"), ("a.csv", 2, "Lead"), ("b.csv", 2, "Zinc")], schema)
+    dest = os.path.join(tempfile.mkdtemp(prefix="staged-"), "out")
+    for run_id in ("007", "008"):
+        lab_csv.write_staged(lines, lines, dest, run_id)
+    fewer = lines.filter("source_file = 'a.csv'")
+    lab_csv.write_staged(fewer, fewer, dest, "007")
+    for table in ("raw", "clean", "compiled"):
+        got = sorted((r["run_id"], r["source_file"]) for r in lab_csv.read_staged(spark, dest, table).collect())
+        assert got == [("007", "a.csv"), ("007", "a.csv"), ("008", "a.csv"), ("008", "a.csv"), ("008", "b.csv")]
