@@ -108,11 +108,11 @@ def remark_site(c) -> Column:
 def remark_date_text(c) -> Column:
     """Date part of a workbook remark.
 
-    Up to eleven characters after the first ", " that are followed by a space (the
-    longest such run); when there is no such run or it is empty, everything after the
-    first ", "; null when the remark has no ", " at all.
+    The longest run of up to eleven characters after a ", " that is followed by a space, at
+    the first place that has one. When that run is empty, everything after the first ", ";
+    null when there is no such place.
     """
     c = col(c)
-    short = F.regexp_extract(c, r", (.{0,11}) ", 1)
-    rest = F.regexp_extract(c, r", (.*)$", 1)
-    return F.when(c.contains(", "), F.when(short == "", rest).otherwise(short))
+    run = r", (.{0,11}) "
+    short = F.regexp_extract(c, run, 1)
+    return F.when(c.rlike(run), F.when(short == "", F.regexp_extract(c, r", (.*)$", 1)).otherwise(short))

@@ -124,8 +124,8 @@ def melt(cells: DataFrame, kept: DataFrame, parameter_codes, profile=profiles.CC
 def attach_limits(melted: DataFrame, analyte_limits: DataFrame) -> DataFrame:
     """Limits valid on the analysis date: code equal and start <= date <= end (both inclusive).
 
-    A null end date or analysis date matches nothing; a gap leaves nulls; overlapping
-    ranges repeat the row. The limits table is a bounded lookup, so this is a broadcast
+    A null end date leaves the range open; a null analysis date matches nothing; a gap
+    leaves nulls; overlapping ranges repeat the row. The limits table is a bounded lookup, so this is a broadcast
     hash join on the code with the date range as a residual condition.
     """
 
@@ -147,6 +147,6 @@ def attach_limits(melted: DataFrame, analyte_limits: DataFrame) -> DataFrame:
     cond = (
         (melted["parameter"] == lim["_code"])
         & (lim["_start"] <= melted["analysis_date"])
-        & (melted["analysis_date"] <= lim["_end"])
+        & (lim["_end"].isNull() | (melted["analysis_date"] <= lim["_end"]))
     )
     return melted.join(lim, cond, "left").drop("_code", "_start", "_end")

@@ -12,7 +12,7 @@ remarks AS (
 parts AS (
     SELECT source_file, row_idx,
            CASE WHEN t LIKE '%,%' THEN regexp_extract(t, '^(.*),', 1) END AS site,
-           CASE WHEN strpos(t, ', ') > 0 THEN
+           CASE WHEN regexp_matches(t, ', .{0,11} ') THEN
                regexp_replace(
                    CASE WHEN regexp_extract(t, ', (.{0,11}) ', 1) = '' THEN regexp_extract(t, ', (.*)$', 1)
                         ELSE regexp_extract(t, ', (.{0,11}) ', 1) END,

@@ -201,7 +201,7 @@ def test_limits_join_on_code_and_inclusive_dates(spark):
     )
     out = sheets.attach_limits(melted, limits)
     got = sorted((r["row_idx"], r["analysis"]) for r in out.collect())
-    assert got == [(1, "TP a"), (1, "TP c"), (2, "TP b"), (2, "TP c"), (3, None), (4, None), (5, None)]
+    assert got == [(1, "TP a"), (1, "TP c"), (2, "TP b"), (2, "TP c"), (3, None), (4, "SiO2"), (5, None)]
 
 
 def test_promoted_headers_name_date_columns(spark):
