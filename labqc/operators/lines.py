@@ -57,6 +57,21 @@ def event_crosswalk(field_events: DataFrame, event_bottles: DataFrame) -> DataFr
     )
 
 
+def legacy_crosswalk(published: DataFrame, lab_id: str) -> DataFrame:
+    """Sample numbers of one lab with the events and notes that the published history gives them."""
+    return published.filter(F.col("lab_id") == lab_id).select(
+        F.col("custody_id").alias("sample_number"),
+        F.col("additional_location_info").alias("event_name"),
+        F.col("activity_comment").alias("notes"),
+    ).distinct()
+
+
+def legacy_events(published: DataFrame, lab_id: str) -> DataFrame:
+    """`legacy_crosswalk` with an event ID made from each row, in the shape of `event_crosswalk`."""
+    xw = legacy_crosswalk(published, lab_id)
+    return xw.withColumn("event_id", F.xxhash64("sample_number", "event_name", "notes"))
+
+
 def with_event_parts(df: DataFrame, event_col: str = "event_name") -> DataFrame:
     """Add site, parent event and activity type derived from the event name."""
     return df.withColumns(
@@ -68,8 +83,8 @@ def with_event_parts(df: DataFrame, event_col: str = "event_name") -> DataFrame:
     )
 
 
-def attach_events(lines: DataFrame, crosswalk: DataFrame, how: str = "left") -> DataFrame:
-    """Give each line its field event through the bottle number.
+def attach_events(lines: DataFrame, crosswalk: DataFrame, how: str = "left", on: str = "bottle") -> DataFrame:
+    """Give each line its field event through the bottle number, or another column that holds the sample number.
 
     A null bottle matches nothing. A bottle listed under two events repeats the line,
     once per event. Both sides grow with the data, so no broadcast is forced; adaptive
@@ -77,7 +92,7 @@ def attach_events(lines: DataFrame, crosswalk: DataFrame, how: str = "left") ->
     """
     lines = with_bottle(lines) if "bottle" not in lines.columns else lines
     xw = crosswalk.select("event_id", F.col("sample_number").alias("_bottle"), "event_name", "notes")
-    joined = lines.join(xw, lines["bottle"] == xw["_bottle"], how).drop("_bottle")
+    joined = lines.join(xw, lines[on] == xw["_bottle"], how).drop("_bottle")
     return joined
 
 

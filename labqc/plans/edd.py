@@ -45,11 +45,6 @@ def deliverable_of(day_text_col, profile) -> F.Column:
     return F.concat(F.lit(profile.deliverable_prefix), F.coalesce(year, F.lit("NA")))
 
 
-def project_rows(spark: SparkSession, profile) -> DataFrame:
-    """The project lookup of a lab profile (organisation and project ID)."""
-    return spark.createDataFrame([(profile.org_code, profile.project_id)], "org_code string, Project_ID string")
-
-
 def activities_table(activities: DataFrame, profile) -> DataFrame:
     filled = {
         "#Org_Code": F.lit(profile.org_code),
@@ -89,10 +84,12 @@ def locations_table(activities: DataFrame, site_list: DataFrame, profile) -> Dat
     return schemas.conform(loc, schemas.LOCATION_COLUMNS, filled)
 
 
-def projects_table(spark: SparkSession, deliverables: DataFrame, profile) -> DataFrame:
-    proj = act.build_projects(deliverables.withColumnRenamed("deliverable", "deliverable_id"), project_rows(spark, profile))
+def projects_table(deliverables: DataFrame, project_list: DataFrame) -> DataFrame:
+    """The whole project lookup once per deliverable."""
+    proj = act.build_projects(deliverables.withColumnRenamed("deliverable", "deliverable_id"), project_list)
     proj = proj.withColumnRenamed("deliverable_id", "deliverable")
-    filled = {c: F.col(c) for c in ("#Org_Code", "Project_ID")}
+    # Column names match without regard to case.
+    filled = {c: F.col(c) for c in schemas.PROJECT_COLUMNS}
     return schemas.conform(proj, schemas.PROJECT_COLUMNS, filled)
 
 
@@ -137,17 +134,21 @@ def unpaired_by_deliverable(meas: DataFrame, profile) -> DataFrame:
 
 
 def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefined: str = "raise",
-                   reuse: bool = True) -> Edd:
+                   reuse: bool = True, legacy: bool = False) -> Edd:
     """The whole long-deliverable job: field lines to four EDD tables with every QC flag.
 
+    With `legacy`, it builds the samples taken before the field register began, whose
+    events come from the published history.
+
     undefined="raise" stops before anything is built when a field line carries a lab
     flag without translation; "report" lists such flags in the issues table instead.
     With `reuse`, the measurement table (read by every QC check) is checkpointed once.
     """
     t = Tables(spark, folder)
     if undefined == "raise":
-        lab_flags.check_lab_flags(lines.drop_lab_controls(t.lab_rows), t.flag_map)
-    meas = lines.classify_detection(lines.convert_units(field.keyed_lines(t, profile), t.unit_factors))
+        delivered = field.legacy_lines(t, profile) if legacy else lines.drop_lab_controls(t.lab_rows)
+        lab_flags.check_lab_flags(delivered, t.flag_map)
+    meas = lines.classify_detection(lines.convert_units(field.keyed_lines(t, profile, legacy), t.unit_factors))
     if reuse:
         meas = materialize(meas)
     activities = act.build_activities(meas)
@@ -168,14 +169,19 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
         issue_rows(unpaired_by_deliverable(named, profile), "unpaired fraction",
                    F.concat_ws(" | ", "bottle", "characteristic_name", "missing_side"))
     )
-    lost = lines.with_dates(lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles))
+    if legacy:
+        known = lines.legacy_crosswalk(t.prior_results, profile.history_lab_id).select(F.col("sample_number").alias("client_sample_id"))
+        lost = field.legacy_lines(t, profile).join(known.distinct(), "client_sample_id", "left_anti")
+        lost = lost.withColumn("reason", F.lit("sample not in published history"))
+    else:
+        lost = lines.with_dates(lines.unmatched_lines(t.lab_rows, t.field_events, t.event_bottles))
     lost = lost.withColumn("deliverable", deliverable_of("collection_day", profile))
     issues = issues.unionByName(
         issue_rows(lost, "field line without event",
                    F.concat_ws(" | ", "source_file", F.col("line_no").cast("string"), "client_sample_id", "reason"))
     )
     return Edd(
-        projects=projects_table(spark, activities.select("deliverable").distinct(), profile),
+        projects=projects_table(activities.select("deliverable").distinct(), t.project_list),
         locations=locations_table(activities, t.site_list, profile),
         activities=activities_table(activities, profile),
         results=results,
@@ -330,11 +336,30 @@ def build_edd_long(spark: SparkSession, folder: str) -> DataFrame:
     return read_edd(spark, dest)["Results"]
 
 
+def build_edd_legacy(spark: SparkSession, folder: str, profile=profiles.TA) -> DataFrame:
+    """Whole long-deliverable job for samples older than the field register.
+
+    Writes all tables and returns the activities read back, each with its number of delivered lines.
+    """
+    dest = work_dir(spark, "edd_legacy", fresh=True)
+    write_edd(build_long_edd(spark, folder, profile, legacy=True), dest)
+    keyed = field.keyed_lines(Tables(spark, folder), profile, legacy=True)
+    counts = act.attach_activity_ids(keyed, act.build_activities(keyed)).groupBy("activity_id").agg(
+        F.count(F.lit(1)).alias("n_results")
+    )
+    columns = (
+        "activity_id", "location_id", "activity_type", "medium", "activity_start_date", "additional_location_info",
+        "custody_id", "activity_comment",
+    )
+    written = read_edd(spark, dest)["Activities"].select(*[F.col(c).alias(c) for c in columns])
+    return written.join(counts, "activity_id")
+
+
 def build_projects(spark: SparkSession, folder: str, profile=profiles.TA) -> DataFrame:
     """The project lookup once per long deliverable (deliverables named by collection year)."""
-    keyed = field.keyed_lines(Tables(spark, folder), profile)
-    deliverables = keyed.select(deliverable_of("collection_day", profile).alias("deliverable")).distinct()
-    return projects_table(spark, deliverables, profile)
+    t = Tables(spark, folder)
+    days = field.keyed_lines(t, profile).select(deliverable_of("collection_day", profile).alias("deliverable"))
+    return projects_table(days.distinct(), t.project_list)
 
 
 def write_edd_manifest(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:

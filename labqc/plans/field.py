@@ -35,10 +35,23 @@ def measurement_table(t: Tables, reuse: bool = False) -> DataFrame:
     return materialize(meas) if reuse else meas
 
 
-def keyed_lines(t: Tables, profile=profiles.TA) -> DataFrame:
+def keyed_lines(t: Tables, profile=profiles.TA, legacy: bool = False) -> DataFrame:
     """Field lines with an event and their project, location and base IDs."""
-    df = field_lines(t).withColumn("custody_id", F.col("client_sample_id"))
-    return act.compose_ids(df, profile)
+    df = legacy_field_lines(t, profile) if legacy else field_lines(t)
+    return act.compose_ids(df.withColumn("custody_id", F.col("client_sample_id")), profile)
+
+
+def legacy_lines(t: Tables, profile=profiles.TA) -> DataFrame:
+    """Field lines of samples taken before the field register began; undated lines are left out."""
+    dated = lines.with_dates(lines.with_bottle(lines.drop_lab_controls(t.lab_rows)))
+    return dated.filter(F.col("collection_day") < profile.register_start)
+
+
+def legacy_field_lines(t: Tables, profile=profiles.TA) -> DataFrame:
+    """`legacy_lines` with the events that the published history gives their whole sample IDs."""
+    xw = lines.legacy_events(t.prior_results, profile.history_lab_id)
+    linked = lines.attach_events(legacy_lines(t, profile), xw, "inner", on="client_sample_id")
+    return lines.with_event_parts(lines.recode_vocabulary(linked))
 
 
 def activities_long(t: Tables, profile=profiles.TA) -> DataFrame:

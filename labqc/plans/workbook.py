@@ -52,9 +52,12 @@ def deliverable_names(df: DataFrame, pooled: bool) -> DataFrame:
     return df.withColumn("deliverable", F.lit(POOLED))
 
 
-def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False) -> DataFrame:
+def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, legacy: bool = False) -> DataFrame:
     """Workbook measurements in the shape of the measurement table used by the QC checks.
 
+    With `legacy`, those of samples taken before the field register began, with the events
+    that the published history gives their bottles.
+
     Internal line number: row * COLUMNS + column, unique per value cell of a file. Limits
     repeated by overlapping validity ranges repeat the measurement (uf_id tells them apart).
     """
@@ -74,7 +77,11 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False) -> DataFra
             "analysis_day": F.date_format("analysis_date", "yyyyMMdd"),
         }
     )
-    xw = lines.event_crosswalk(t.field_events, t.event_bottles)
+    if legacy:
+        m = m.filter(F.col("collection_day") < profile.register_start)
+        xw = lines.legacy_events(t.prior_results, profile.history_lab_id)
+    else:
+        xw = lines.event_crosswalk(t.field_events, t.event_bottles)
     m = lines.attach_events(m, xw, "left")
     m = lines.with_event_parts(m).withColumns(
         {"site": F.col("remark_site"), "event_id": F.coalesce(F.col("event_id"), F.lit(-1).cast("long"))}
@@ -127,12 +134,12 @@ def results_wide_table(flagged: DataFrame, profile=CCAL) -> DataFrame:
     return schemas.conform(flagged, schemas.RESULT_COLUMNS, filled)
 
 
-def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool = False):
-    """All four tables of the workbook deliverables, per file or pooled."""
+def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool = False, legacy: bool = False):
+    """All four tables of the workbook deliverables, per file or pooled; `legacy` as in `sheet_measurements`."""
     from labqc.plans import edd
 
     t = Tables(spark, folder)
-    meas = materialize(sheet_measurements(t, profile, pooled))
+    meas = materialize(sheet_measurements(t, profile, pooled, legacy))
     activities = wide_activities(meas)
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY, scope=("deliverable",))
     flagged = wide_flags(meas, profile, extra=(ids,)).filter("activity_id IS NOT NULL AND characteristic_name IS NOT NULL")
@@ -146,7 +153,7 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
     issues = issues.unionByName(edd.issue_rows(no_limits, "measurement without valid limits",
                                                F.concat_ws(" | ", "source_file", "sample_number", "parameter")))
     return edd.Edd(
-        projects=edd.projects_table(spark, activities.select("deliverable").distinct(), profile),
+        projects=edd.projects_table(activities.select("deliverable").distinct(), t.project_list),
         locations=edd.locations_table(activities, t.site_list, profile),
         activities=edd.activities_table(activities, profile),
         results=results,

@@ -106,6 +106,8 @@ class LabProfile:
     default_rpd_limit: float = 15.0
     # Workbook header fields that identify a sample row rather than a parameter.
     id_fields: tuple = ("Lab Number", "Project Code", "Sample Number", "Remark")
+    # Samples taken before this day have their events in the published history only.
+    register_start: str = "20200101"
     fuzzy_accept: float = 0.8
     fuzzy_high: float = 0.9
     duplicate_marker: str = "Duplicate"

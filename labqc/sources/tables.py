@@ -23,6 +23,10 @@ LAB_TABLES = (
     "qualifier_codes",
     "site_list",
     "header_map",
+    "lab_csv_files",
+    "project_list",
+    "prior_projects",
+    "prior_locations",
 )
 
 

@@ -12,10 +12,10 @@ import os
 
 import pytest
 
-from labqc.plans import edd, field, history, intake, workbook
+from labqc.plans import edd, field, history, intake, published, workbook
 
-PLAN_MODULES = (field, history, intake, workbook, edd)
-SKIP = {"write_edd_job", "build_edd_long", "write_staged", "stream_lab_ingest"}  # these write files first
+PLAN_MODULES = (field, history, intake, workbook, edd, published)
+SKIP = {"write_edd_job", "build_edd_long", "build_edd_legacy", "merge_published_results", "write_staged", "stream_lab_ingest"}  # these write files first
 
 
 def jobs():
