@@ -19,6 +19,11 @@ from labqc.functions import numbers
 from labqc.operators.lines import MEASUREMENT_KEY
 
 PAIR_ATTRS = ("characteristic_name", "filtered_fraction", "medium")
+# Everything that the checks read of a measurement.
+CHECKED_COLUMNS = (
+    *MEASUREMENT_KEY, *PAIR_ATTRS, "event_name", "parent_event", "activity_type", "bottle", "group_name", "condition",
+    "result_value", "lql", "lab_batch_id",
+)
 
 
 def _side(df: DataFrame, event_col: str, prefix: str, extra: tuple) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from labqc import profiles, schemas
 from labqc.functions import numbers
 from labqc.operators import activities as act
-from labqc.operators import diff, lab_flags, lines, qc
+from labqc.operators import diff, lab_flags, lines, published, qc
 from labqc.plans import field
 from labqc.session import materialize, work_dir
 from labqc.sources import versions
@@ -389,7 +389,16 @@ def compare_edd_job(spark: SparkSession, folder: str, profile=profiles.TA) -> Da
     """Every difference between the lab's published results and a freshly built long deliverable.
 
     The new results are computed once and saved, since each table's comparison reads them.
+    Projects and the attributes of locations are compared with their own published tables.
+    The lab's ID is left out, since only the results of this lab are compared.
     """
-    old = Tables(spark, folder).prior_results.filter(F.col("lab_id") == profile.history_lab_id)
+    t = Tables(spark, folder)
+    old = t.prior_results.filter(F.col("lab_id") == profile.history_lab_id).drop("lab_id")
     new = materialize(comparable_results(build_long_edd(spark, folder, profile, undefined="report")))
-    return compare_edd(old, new)
+    locations = published.compare_locations(t.prior_locations, act.build_locations(new, t.site_list, profile))
+    attributes = published.compare_projects(t.prior_projects, t.project_list).unionByName(
+        locations.filter(F.col("column_name") != "location_id")
+    )
+    return compare_edd(old, new).unionByName(
+        attributes.withColumnRenamed("record_id", "row_key").withColumn("occurrence", F.lit(1))
+    )

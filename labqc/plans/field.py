@@ -25,14 +25,17 @@ def field_lines(t: Tables, how: str = "inner") -> DataFrame:
     return lines.with_dates(lines.field_lines_with_events(t.lab_rows, t.field_events, t.event_bottles, how))
 
 
-def measurement_table(t: Tables, reuse: bool = False) -> DataFrame:
-    """Field lines with an event, recoded, converted to reporting units and classified.
+def measurement_table(t: Tables) -> DataFrame:
+    """Field lines with an event, recoded, converted to reporting units and classified."""
+    return lines.measurements(t.lab_rows, t.field_events, t.event_bottles, t.unit_factors)
 
-    With `reuse`, the table is checkpointed once for jobs whose branches (pair sides,
-    flag joins) read it several times, so the source scan and event joins run once.
+
+def checked_table(t: Tables, *more: str) -> DataFrame:
+    """The columns of the measurement table that the QC checks read, and `more`, saved once.
+
+    The checks read it for each side of their pairs, so the scan and the event joins run once.
     """
-    meas = lines.measurements(t.lab_rows, t.field_events, t.event_bottles, t.unit_factors)
-    return materialize(meas) if reuse else meas
+    return materialize(measurement_table(t).select(*qc.CHECKED_COLUMNS, *more))
 
 
 def keyed_lines(t: Tables, profile=profiles.TA, legacy: bool = False) -> DataFrame:
@@ -212,7 +215,7 @@ def attach_method_ids(df: DataFrame, method_map: DataFrame) -> DataFrame:
 
 def flag_replicates(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate check: both members of disagreeing sample/replicate pairs get a message."""
-    meas = measurement_table(Tables(spark, folder), reuse=True)
+    meas = checked_table(Tables(spark, folder))
     return qc.flag_replicates(meas).select(
         *LINE_ID, "event_name", "characteristic_name", "filtered_fraction", "medium", "dup_flag"
     )
@@ -220,13 +223,13 @@ def flag_replicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_blanks(spark: SparkSession, folder: str) -> DataFrame:
     """Blank check: a sample and its field blank are flagged when the blank shows the analyte."""
-    meas = measurement_table(Tables(spark, folder), reuse=True)
+    meas = checked_table(Tables(spark, folder))
     return qc.flag_blanks(meas).select(*LINE_ID, "event_name", "characteristic_name", "filtered_fraction", "blank_flag")
 
 
 def flag_fractions(spark: SparkSession, folder: str) -> DataFrame:
     """Fraction check: dissolved and total of one bottle where the dissolved exceeds the total."""
-    meas = measurement_table(Tables(spark, folder), reuse=True)
+    meas = checked_table(Tables(spark, folder))
     return qc.flag_fractions(meas).select(
         *LINE_ID, "bottle", "characteristic_name", "filtered_fraction", "fraction_flag"
     )
@@ -234,7 +237,7 @@ def flag_fractions(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpaired_fractions(spark: SparkSession, folder: str) -> DataFrame:
     """Bottles where a fraction rule finds only one of its two sides."""
-    return qc.unpaired_fractions(measurement_table(Tables(spark, folder), reuse=True))
+    return qc.unpaired_fractions(checked_table(Tables(spark, folder)))
 
 
 def translate_lab_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +260,7 @@ def pivot_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def qc_table(t: Tables, profile=profiles.TA) -> DataFrame:
     """Measurements with all three QC flags, lab codes, qualifier and comment."""
-    meas = measurement_table(t, reuse=True)
+    meas = materialize(measurement_table(t))
     codes = lab_flags.measurement_codes(meas, t.flag_map)
     flagged = qc.flag_all(meas, profile, extra=(codes,))
     flagged = flagged.withColumn("source_flags", F.array_join("codes", ", "))
@@ -286,7 +289,7 @@ def replicate_rpd_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     copies each side has, so the count is that of line pairs. The percentiles are
     approximate (relative rank error 1/accuracy) and use bounded memory per group.
     """
-    meas = measurement_table(Tables(spark, folder), reuse=True)
+    meas = checked_table(Tables(spark, folder))
     copies = meas.groupBy(*lines.MEASUREMENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
     pairs = qc.replicate_pairs(meas).filter(
         (F.col("p_condition") == profiles.QUANTIFIED)
@@ -313,7 +316,7 @@ def replicate_rpd_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 def qc_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of field results flagged by each QC check per site and collection year."""
     t = Tables(spark, folder)
-    flagged = qc.flag_all(measurement_table(t, reuse=True))
+    flagged = qc.flag_all(checked_table(t, "site", "collection_ts"))
 
     def nonempty(c):
         return F.count(F.when(F.coalesce(F.col(c), F.lit("")) != "", 1))
