@@ -34,7 +34,8 @@ def test_bottle_number(spark, value, want):
     [
         ("GRNL_010, 10/2/2023 15:45 FD", "GRNL_010", "20231002"),
         ("HWLK_003,  6/1/2021", "HWLK_003", "20210601"),
-        ("FRST_001, 6/1/21", "FRST_001", "20210601"),
+        ("FRST_001, 6/1/21", "FRST_001", None),
+        ("FRST_001, 6/1/21 FD", "FRST_001", "20210601"),
         ("ALPN_002, 6/1/69 FB", "ALPN_002", "19690601"),
         ("A, B, 6/1/2021 9:00", "A, B", None),
         ("A, 6/1/2021 9:00 x, y", "A, 6/1/2021 9:00 x", "20210601"),
