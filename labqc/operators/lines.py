@@ -89,11 +89,17 @@ def attach_events(lines: DataFrame, crosswalk: DataFrame, how: str = "left", on:
     A null bottle matches nothing. A bottle listed under two events repeats the line,
     once per event. Both sides grow with the data, so no broadcast is forced; adaptive
     execution turns the join into a broadcast when the crosswalk is small at run time.
+    Lines without a bottle that a left join keeps are spread over all tasks by a second key.
     """
     lines = with_bottle(lines) if "bottle" not in lines.columns else lines
     xw = crosswalk.select("event_id", F.col("sample_number").alias("_bottle"), "event_name", "notes")
-    joined = lines.join(xw, lines[on] == xw["_bottle"], how).drop("_bottle")
-    return joined
+    cond = lines[on] == xw["_bottle"]
+    if how == "left":
+        # The crosswalk's side is always 0, but no constant, which Spark would take out of the join keys.
+        xw = xw.withColumn("_spread", F.length("_bottle") * 0)
+        spread = F.when(lines[on].isNull(), F.hash(lines["source_file"], lines["line_no"])).otherwise(0)
+        cond &= spread == xw["_spread"]
+    return lines.join(xw, cond, how).drop("_bottle", "_spread")
 
 
 def unit_factor_rows(unit_factors: DataFrame) -> DataFrame:
