@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the texts into sequences of 2048 tokens; one row per piece of a document."""
+    """Pack the texts into sequences of 2048 tokens; one row per piece of a document, with its token IDs."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

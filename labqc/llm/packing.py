@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from functools import lru_cache
 from itertools import chain
 
@@ -27,7 +26,7 @@ GROUP_DOCS = 2048
 REMEMBERED_WORDS = 600_000
 # Pre-tokens of a word in ASCII: contractions, letters, single digits and runs of other characters.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokenizer:
@@ -145,22 +144,23 @@ def pack_documents(
 ) -> DataFrame:
     """Pack the texts of `docs` (doc_id, text) into sequences of at most `sequence_length` tokens.
 
-    One row per piece: doc_id, start and length (in the document's IDs), ids_crc32 (of the piece's
-    IDs as little-endian unsigned 32-bit integers), doc_tokens (with the end ID), sequence_id and
-    offset (the piece's place in the sequence). A null or empty text is its end ID alone.
+    One row per piece: doc_id, start and length (in the document's IDs), ids (the piece's IDs as
+    little-endian unsigned 32-bit integers), doc_tokens (with the end ID), sequence_id and offset
+    (the piece's place in the sequence). A null or empty text is its end ID alone.
     Repeated rows are packed each on their own. Other columns are not read.
     """
     groups = max(1, -(-docs.count() // group_docs))
 
     def run(table: pa.Table) -> pa.Table:
-        ids = [np.frombuffer(i, dtype="<u4") for i in table["ids"].to_pylist()]
+        ids = table["ids"].to_pylist()
+        lengths = [len(i) // 4 for i in ids]
         doc_ids, first = table["doc_id"].to_pylist(), table["group"][0].as_py() << 32
         rows = [
-            (doc_ids[doc], start, size, zlib.crc32(ids[doc][start : start + size].tobytes()), len(ids[doc]), first + sequence, offset)
-            for doc, start, size, sequence, offset in pack([len(i) for i in ids], sequence_length)
+            (doc_ids[doc], start, size, ids[doc][4 * start : 4 * (start + size)], lengths[doc], first + sequence, offset)
+            for doc, start, size, sequence, offset in pack(lengths, sequence_length)
         ]
         names = [field.split()[0] for field in PIECES.split(", ")]
-        return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(names, zip(*rows, strict=True), strict=True)})
+        return pa.table({name: pa.array(column, pa.binary() if name == "ids" else pa.int64()) for name, column in zip(names, zip(*rows, strict=True), strict=True)})
 
     return (
         docs.select("doc_id", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), token_ids(F.col("text"), tokenizer_path, end_id).alias("ids"))

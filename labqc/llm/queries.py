@@ -49,8 +49,9 @@ def recount_masked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's IDs."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

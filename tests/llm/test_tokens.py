@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 
 import numpy as np
 import tiktoken
@@ -90,7 +89,7 @@ def test_packing_places_every_token_once(spark, docs, texts, tokenizer_dir):
     for r in rows:
         ids = want[r["doc_id"]][r["start"] : r["start"] + r["length"]]
         assert len(ids) == r["length"] > 0 and r["doc_tokens"] == len(want[r["doc_id"]])
-        assert zlib.crc32(np.array(ids, dtype="<u4").tobytes()) == r["ids_crc32"]
+        assert np.frombuffer(r["ids"], dtype="<u4").tolist() == ids
         pieces.setdefault(r["doc_id"], []).append((r["start"], r["length"]))
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for places, total in [(pieces[i], len(ids)) for i, ids in enumerate(want)] + [(s, None) for s in sequences.values()]:
