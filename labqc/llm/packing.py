@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -62,15 +64,26 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """IDs of each text and a final `end_id`, as binary; null text has the end ID only."""
+def _encode(docs: DataFrame, tokenizer_path: str, end_id: int, groups: int) -> DataFrame:
+    """doc_id, a group and the IDs of each text with a final `end_id`, as binary; null text has the end ID only.
 
-    @F.arrow_udf("binary")
-    def run(column: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(tokenizer_path)
-        return pa.array([ids for part in slices(column) for ids in tokenizer.encode(part, end_id)], pa.binary())
+    Equal rows of a partition are counted, so that they spread over the groups. The count doesn't depend on
+    the order of the rows: a repeated task puts the same rows into each group.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, seen = _tokenizer(tokenizer_path), Counter()
+        for batch in batches:
+            copies = []
+            for key in batch.column("key").to_pylist():
+                copies.append(seen[key])
+                seen[key] += 1
+            ids = pa.array([ids for part in slices(batch.column("text")) for ids in tokenizer.encode(part, end_id)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(copies, pa.int64()), ids], ["doc_id", "key", "copy", "ids"])
 
-    return run(text)
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text", F.spark_partition_id()).alias("key"), "text")
+    encoded = keyed.mapInArrow(run, "doc_id long, key long, copy long, ids binary")
+    return encoded.select("doc_id", F.pmod(F.xxhash64("key", "copy"), F.lit(groups)).alias("group"), "ids")
 
 
 class FreeSpace:
@@ -162,8 +175,4 @@ def pack_documents(
         names = [field.split()[0] for field in PIECES.split(", ")]
         return pa.table({name: pa.array(column, pa.binary() if name == "ids" else pa.int64()) for name, column in zip(names, zip(*rows, strict=True), strict=True)})
 
-    return (
-        docs.select("doc_id", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"), token_ids(F.col("text"), tokenizer_path, end_id).alias("ids"))
-        .groupBy("group")
-        .applyInArrow(run, PIECES)
-    )
+    return _encode(docs, tokenizer_path, end_id, groups).groupBy("group").applyInArrow(run, PIECES)

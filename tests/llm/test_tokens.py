@@ -101,6 +101,13 @@ def test_packing_places_every_token_once(spark, docs, texts, tokenizer_dir):
     assert len(sequences) <= sum(map(len, want)) / 256 + 5
 
 
+def test_repeated_rows_spread_over_the_packing_groups(spark, tokenizer_dir):
+    rows = spark.createDataFrame([(None, None)] * 3000, "doc_id long, text string")
+    packed = packing.pack_documents(rows, os.path.join(tokenizer_dir, "word_bpe_49k.json"), group_docs=100)
+    sizes = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
+
+
 def test_packing_an_empty_table(spark, tokenizer_dir):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(empty, os.path.join(tokenizer_dir, "word_bpe_49k.json")).collect() == []
