@@ -143,16 +143,25 @@ def _all(rule: tuple[Condition, ...] | list[Condition]) -> Column:
     return out
 
 
+def sample_order() -> Column:
+    """The order in which labelled texts are taken to learn from."""
+    return F.xxhash64("doc_id", F.lit(5))
+
+
+def _learnable(counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """`counts` of the labelled texts that pass the base checks, with their quality."""
+    return counts.where(~base_failed()).join(labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
+
+
 def learn(counts: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DecisionList:
     """Learn the list from `counts` (doc_id and COUNTS) and `labels` (doc_id, quality: 1 good, 0 low).
 
     Uses at most `sample_docs` labelled texts, chosen by a hash of their ID. A third of them only
     measures precision. Without labelled texts of both kinds the list is empty.
     """
-    labelled = counts.where(~base_failed()).join(labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id")
-    order = F.xxhash64("doc_id", F.lit(5))
+    order = sample_order()
     rows = materialize(
-        labelled.orderBy(order, "doc_id").limit(sample_docs).select(*COUNTS, (F.col("quality") == 0).alias("low"), (F.pmod(order, F.lit(3)) == 0).alias("aside"))
+        _learnable(counts, labels).orderBy(order, "doc_id").limit(sample_docs).select(*COUNTS, (F.col("quality") == 0).alias("low"), (F.pmod(order, F.lit(3)) == 0).alias("aside"))
     )
     names = list(statistics())
     steps = [i / THRESHOLDS for i in range(1, THRESHOLDS)]
@@ -232,16 +241,21 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge(counts, learn(counts, labels))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """The rows of `docs` that `score_quality` would keep, with their own columns.
 
     The rules are learned from the labelled texts first; then each text is judged where it is read,
     so no text is shuffled.
     """
-    # Only as many texts are read for the rules as give about the sample that `learn` takes.
-    share = min(1.0, 1.2 * SAMPLE_DOCS / max(1, labels.where("quality IS NOT NULL").count()))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)
-    rules = learn(materialize(text_counts(docs.where(chosen))), labels)
+    # Only the first texts in the order of `learn` are read for the rules: more, until they hold its whole sample.
+    share = 1.2 * sample_docs / max(1, labels.where("quality IS NOT NULL").count())
+    while True:
+        first = docs if share >= 1 else docs.where(sample_order() < int((share - 0.5) * 2**64))
+        counts = materialize(text_counts(first))
+        if share >= 1 or _learnable(counts, labels).count() >= sample_docs:
+            break
+        share *= 2
+    rules = learn(counts, labels, sample_docs)
     # The document travels along in the place of its ID.
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
     # A verdict that also reads the row number stays where it is: the optimizer would otherwise move the
