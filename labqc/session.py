@@ -45,3 +45,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of a table as materialize does, but keep it as Parquet.
+
+    Readers then load only the columns they need, and Spark knows the table's size when it plans a join.
+    """
+    path = work_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
