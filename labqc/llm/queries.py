@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labqc.llm import byte_bpe, class_lm, embedding_dedup, language_id, packing, quality_rules, secret_scan, simhash_dedup, token_counts
+from labqc.llm import byte_bpe, class_lm, collocations, embedding_dedup, language_id, packing, quality_rules, secret_scan, simhash_dedup, source_mixing, token_counts
 from labqc.llm.texts import in_fold
 from labqc.sources.tables import read_table
 
@@ -101,3 +101,15 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 3, 1, 2 in turn and holds 150 % of all words."""
+    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"), cycle=(3, 1, 2), share="1.5")
+    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + (s["end"] - s["start"]) * s["times"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language in the documents."""
+    return collocations.mine_phrases(read_table(spark, folder, "documents"))
