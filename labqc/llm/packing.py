@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,46 +19,86 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from labqc.llm.texts import ascii_words, slices
+from labqc.llm.texts import slices
 
 GROUP_DOCS = 2048
 REMEMBERED_WORDS = 600_000
-# Pre-tokens of a word in ASCII: contractions, letters, single digits and runs of other characters.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+# Pre-tokens that are encoded in one call.
+JOINED_PARTS = 256
+# Pre-tokens of a word: contractions, letters, single digits and runs of other characters.
+_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _words(text: str | None) -> list[bytes]:
+    """Words in lower case, except those that may hold a special token, which is written in one case only."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    return [w if b"<|" in w else w.lower() for w in data.split()] if b"<|" in data else data.lower().split()
+
+
+def _cut(word: bytes) -> list[str]:
+    """Pre-tokens of a word, or the whole word where the tokenizer has to look for them itself."""
+    text = word.decode("utf-8", "replace")
+    if "<|" in text:
+        return [text]
+    if text.isascii():
+        return _ASCII_PARTS(text)
+    text = unicodedata.normalize("NFC", text)
+    # The tokenizer lowers each character by itself, without the special form of a last sigma.
+    lower = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    return _PARTS(lower) if unicodedata.is_normalized("NFC", lower) else [text]
+
+
 class WordTokenizer:
     """IDs of texts by a tokenizer that lower-cases, drops white space and encodes each pre-token by itself.
 
-    Each distinct pre-token is therefore encoded about once per worker.
+    Each distinct pre-token is therefore encoded about once per worker, many of them in one call: the last ID of
+    each is that of a token that ends a word.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """IDs of each text and the end ID, as little-endian unsigned 32-bit integers."""
-        words = [ascii_words(t) for t in texts]
+        words = list(map(_words, texts))
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.parts = {}, {}
+            self.words = {}
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts, self.words = {}, {}
         fresh = list(set(chain.from_iterable(words)).difference(self.words))
         # Words of plain letters with punctuation around them share their letters' IDs.
-        cut = [_PARTS(w.decode()) if w.isascii() and b"<|" not in w else [w.decode("utf-8", "replace")] for w in fresh]
-        parts = list(set(chain.from_iterable(cut)).difference(self.parts))
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(parts, encoded, strict=True))
+        cut = list(map(_cut, fresh))
+        self._learn(list(set(chain.from_iterable(cut)).difference(self.parts)))
         self.words.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in zip(fresh, cut, strict=True))
         end = end_id.to_bytes(4, "little")
         return [b"".join(map(self.words.__getitem__, w)) + end for w in words]
 
+    def _learn(self, parts: list[str]) -> None:
+        """Remember the IDs of these parts."""
+        groups = [parts[i : i + JOINED_PARTS] for i in range(0, len(parts), JOINED_PARTS)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, dtype="<u4")
+            stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(stops) == len(group) and stops[-1] == 4 * len(ids):
+                data = ids.tobytes()
+                self.parts.update((p, data[a:b]) for p, a, b in zip(group, [0, *stops[:-1]], stops, strict=True))
+            else:  # some part is more or less than one pre-token
+                alone = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+                self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(group, alone, strict=True))
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:

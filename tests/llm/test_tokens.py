@@ -116,3 +116,12 @@ def test_packing_an_empty_table(spark, tokenizer_dir):
 def test_first_fit_takes_the_first_sequence_with_room():
     free = packing.FreeSpace(5, 10)
     assert [free.take(size) for size in (6, 5, 5, 4, 3, 10)] == [0, 1, 1, 0, 2, 3]
+
+
+def test_word_tokenizer_matches_the_library_on_odd_words(tokenizer_dir):
+    path, rng = os.path.join(tokenizer_dir, "word_bpe_49k.json"), random.Random(9)
+    texts = ["<|EndOfText|>", "a<|endoftext|>b <|ENDOFTEXT|> c", "ΟΔΟΣ İstanbul éa\xa0x y ½ 漢字 a\x85b", "don't WE'LL 's \x1c"]
+    texts += ["".join(rng.choices("aAbßΣςİı́̇'sSt1²½ \x1c\x85\xa0漢,<|>😀", k=40)) for _ in range(2000)]
+    library = Tokenizer.from_file(path)
+    for text, ids in zip(texts, packing.WordTokenizer(path).encode(texts, 1), strict=True):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
