@@ -5,8 +5,8 @@ is cut into square tiles: a tile with many pairs is counted by direct addressing
 sorting. Frequent pairs are then numbered by frequency themselves, and neighbouring pairs that overlap are the next longer
 phrases, counted by the same step. No frequent phrase is missed, as its parts are at least as frequent.
 
-Texts are held as blocks of numbers. Each block lists its own words or pairs, so that it is told only
-the numbers of those; no task holds the vocabulary.
+Texts are held as blocks of numbers. Each block lists its own words or pairs once, with their counts, and is told
+only the numbers of those. So no task holds the vocabulary, and the most frequent pair has one row per block to add up.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from labqc.llm.texts import slices
 from labqc.session import store_table
 
 # Words that a block holds before the next one is begun.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 21
 # Numbers on each side of a tile, and tiles on each side of the part of the plane that is looked at for full tiles.
 TILE = 1024
 TILES = 16
@@ -52,22 +53,29 @@ class _Block:
         self.size += len(words)
 
 
+def _block_rows(block: int, ids: np.ndarray, **entries: pa.Array) -> pa.Table:
+    """A block as rows: local number 0 holds its numbers, and each other row is the word or pair of that local number."""
+    size = len(entries["n"])
+    listed = pa.table({"block": np.full(size, block), "local": np.arange(1, size + 1), "ids": pa.nulls(size, pa.binary()), **entries})
+    head = {"block": pa.array([block]), "local": pa.array([0]), "ids": pa.array([ids.astype(np.int32).tobytes()])}
+    return pa.concat_tables([pa.table(head | {k: pa.nulls(1, listed[k].type) for k in entries}), listed])
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of the texts: block, lang, ids (32-bit numbers), and the block's words with their counts, by number from 1."""
+    """Blocks of the texts of one language each, with their words: block, local, ids, lang, word, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, _Block] = defaultdict(_Block)
         number = TaskContext.get().partitionId() << 32
 
-        def finish(lang: str) -> pa.RecordBatch:
+        def finish(lang: str) -> Iterator[pa.RecordBatch]:
             nonlocal number
             number += 1
             block = held.pop(lang)
-            ids = np.concatenate(block.parts)
+            ids, words = np.concatenate(block.parts), list(block.numbers)[1:]
             counts = np.bincount(ids, minlength=len(block.numbers))[1:]
-            columns = [[number], [lang], [ids.tobytes()], [list(block.numbers)[1:]], [counts]]
-            types = [pa.int64(), pa.string(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "lang", "ids", "words", "counts"])
+            rows = _block_rows(number, ids, lang=pa.array([lang] * len(words), pa.string()), word=pa.array(words, pa.string()), n=pa.array(counts))
+            yield from rows.to_batches(max_chunksize=10_000)
 
         for batch in batches:
             langs = iter(batch.column("lang").to_pylist())
@@ -75,12 +83,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 for text, lang in zip(part, langs):
                     held[lang].add(text)
                     if held[lang].size >= BLOCK_WORDS:
-                        yield finish(lang)
+                        yield from finish(lang)
         for lang in list(held):
-            yield finish(lang)
+            yield from finish(lang)
 
     texts = docs.where("text IS NOT NULL").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    return store_table(texts.mapInArrow(run, "block long, lang string, ids binary, words array<string>, counts array<long>"), "blocks")
+    return store_table(texts.mapInArrow(run, "block long, local long, ids binary, lang string, word string, n long"), "blocks")
 
 
 def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,36 +126,36 @@ def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _pair_up(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The next blocks: the pairs of neighbours that have a number, by `numbers` (block, local, id)."""
+    """The next blocks, which list pairs of neighbours: block, local, ids, left, right, n.
+
+    Only words or pairs in `numbers` (block, local, id) count; the others part their neighbours.
+    """
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        names, kinds = ["block", "ids", "lefts", "rights", "counts"], [pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3]
-        rows = []
-        if len(block) and len(known):
+        counts, places = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
+        left = right = counts
+        if len(known):
             ids = np.frombuffer(block["ids"][0].as_py(), dtype=np.int32)
-            local = known["local"].to_numpy()
-            table = np.zeros(max(int(ids.max()), int(local.max())) + 1, dtype=np.int64)
-            table[local] = known["id"].to_numpy()
-            lefts, rights, counts, places = count_pairs(table[ids])
-            # One 0 is enough to keep two runs of pairs apart.
-            places = places[np.append(True, (places[1:] > 0) | (places[:-1] > 0))] if len(places) else places
-            if len(counts):
-                rows = [[block["block"][0].as_py()], [places.tobytes()], [lefts], [rights], [counts]]
-        return pa.table({n: pa.array(r, k) for n, r, k in zip(names, rows or [[]] * 5, kinds, strict=True)})
+            table = np.zeros(max(int(ids.max()), pc.max(known["local"]).as_py()) + 1, dtype=np.int64)
+            table[known["local"].to_numpy()] = known["id"].to_numpy()
+            left, right, counts, places = count_pairs(table[ids])
+        # One 0 is enough to keep two runs of pairs apart.
+        places = places[np.append(True, (places[1:] > 0) | (places[:-1] > 0))] if len(counts) else places[:0]
+        return _block_rows(block["block"][0].as_py(), places, left=pa.array(left), right=pa.array(right), n=pa.array(counts))
 
     # The new name tells the two tables apart, as the numbers come from the blocks too.
-    paired = blocks.select(F.col("block").alias("block"), "ids").groupBy("block").cogroup(numbers.groupBy("block"))
-    return store_table(paired.applyInArrow(run, "block long, ids binary, lefts array<long>, rights array<long>, counts array<long>"), "blocks")
+    heads = blocks.where("local = 0").select(F.col("block").alias("block"), "ids")
+    paired = heads.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(run, "block long, local long, ids binary, left long, right long, n long")
+    return store_table(paired, "blocks")
 
 
-def _number_frequent(blocks: DataFrame, keys: dict[str, Column], min_count: int) -> tuple[DataFrame, DataFrame]:
+def _number_frequent(blocks: DataFrame, keys: tuple[str, str], min_count: int) -> tuple[DataFrame, DataFrame]:
     """The frequent entries of all blocks, numbered from 1 by frequency (id, a, keys), and their numbers in each block."""
-    lists = [c for c in ("words", "lefts", "rights", "counts") if c in blocks.columns]
-    listed = blocks.select("block", *(["lang"] if "lang" in blocks.columns else []), F.posexplode(F.arrays_zip(*lists)).alias("local", "entry"))
-    listed = listed.select("block", (F.col("local") + 1).alias("local"), *[c.alias(k) for k, c in keys.items()], F.col("entry.counts").alias("n"))
-    totals = listed.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count).withColumn("all", F.lit(0))
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    listed = store_table(blocks.where("local > 0").select("block", "local", *keys, total.alias("a")).where(F.col("a") >= min_count), "frequent")
+    totals = listed.groupBy(*keys).agg(F.first("a").alias("a")).withColumn("all", F.lit(0))
     frequent = store_table(number_rows(totals, "all", F.desc("a"), *keys).select((F.col("position") + 1).alias("id"), "a", *keys), "frequent")
-    return frequent, listed.join(frequent, list(keys)).select("block", "local", "id")
+    return frequent, listed.drop("a").join(frequent.drop("a"), list(keys)).select("block", "local", "id")
 
 
 def mine_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, scale: int = 1000, covered_percent: int = 100, top: int = 2000) -> DataFrame:
@@ -159,13 +167,13 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, scal
     A null language is `und`; null and empty texts have no words. Repeated rows count as often as they occur.
     """
     blocks = _blocks(docs)
-    words = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    frequent, numbers = _number_frequent(blocks, {"lang": F.col("lang"), "word": F.col("entry.words")}, min_count)
+    words = blocks.where("local > 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    frequent, numbers = _number_frequent(blocks, ("lang", "word"), min_count)
     shorter = frequent.select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("firsts"), F.array("a").alias("lasts"))
     scored = []
     for length in range(2, max_words + 1):
         blocks = _pair_up(blocks, numbers)
-        frequent, numbers = _number_frequent(blocks, {"left": F.col("entry.lefts"), "right": F.col("entry.rights")}, min_count)
+        frequent, numbers = _number_frequent(blocks, ("left", "right"), min_count)
         if length > 2:
             scored.append(_score(shorter, frequent, length - 1, words, scale, covered_percent))
         shorter = _lengthen(shorter, frequent)
