@@ -8,7 +8,6 @@ one pass instead of one loop iteration per file.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from labqc.functions import numbers
 from labqc.operators import activities as act
 from labqc.operators import diff, lab_flags, lines, published, qc
 from labqc.plans import field
-from labqc.session import materialize, work_dir
+from labqc.session import materialize, store_table, work_dir
 from labqc.sources import versions
 from labqc.sources.tables import Tables
 
@@ -142,7 +141,7 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
 
     undefined="raise" stops before anything is built when a field line carries a lab
     flag without translation; "report" lists such flags in the issues table instead.
-    With `reuse`, the measurement table (read by every QC check) is checkpointed once.
+    With `reuse`, the measurements (read by every QC check) and the activities (read by every table) are saved once.
     """
     t = Tables(spark, folder)
     if undefined == "raise":
@@ -152,6 +151,8 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     if reuse:
         meas = materialize(meas)
     activities = act.build_activities(meas)
+    if reuse:
+        activities = store_table(activities, "activities")
     codes = lab_flags.measurement_codes(meas, t.flag_map)
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY)
     flagged = qc.flag_all(meas, profile, extra=(codes, ids)).filter(F.col("activity_id").isNotNull())
@@ -189,14 +190,13 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     )
 
 
-def refuse_stored(edd: Edd, dest: str, fmt: str) -> None:
+def refuse_stored(edd: Edd, dest: str) -> None:
     """Stop when the destination already holds one of the deliverables."""
-    spark = edd.projects.sparkSession
-    old = [t.select("edd") for n in (*TABLES, "Issues") if (t := versions.stored(spark, f"{dest}/{n}", fmt)) is not None]
-    if not old:
+    log = versions.stored(edd.projects.sparkSession, f"{dest}/versions")
+    if log is None:
         return
     names = edd.projects.select(F.concat("deliverable", F.lit("_edd")).alias("edd")).distinct()
-    clash = names.join(reduce(DataFrame.unionByName, old).distinct(), "edd", "left_semi").orderBy("edd").head(1)
+    clash = names.join(log.select("edd").distinct(), "edd", "left_semi").orderBy("edd").head(1)
     if clash:
         raise FileExistsError(f"{dest} already holds {clash[0]['edd']}: write elsewhere or ask to overwrite")
 
@@ -206,22 +206,25 @@ def write_edd(edd: Edd, dest: str, fmt: str = "parquet", overwrite: bool = False
 
     New deliverables join those already at the destination. One that is there already is
     refused before anything is written, unless `overwrite`; then only the deliverables being
-    written are replaced, with their issues. CSV output has a header and doubles embedded quotes.
+    written are replaced, with their issues. One commit makes all tables of the run current, so `read_edd`
+    never sees a part of them, and a run that stopped can simply be repeated. CSV output has a header and doubles embedded quotes.
     """
+    spark = edd.projects.sparkSession
     if not overwrite:
-        refuse_stored(edd, dest, fmt)
-    # A deliverable without issues gets an empty one, so that it replaces those of its former version.
+        refuse_stored(edd, dest)
+    attempt = versions.new_attempt()
+    # A deliverable without issues gets an empty one, so that this table names every deliverable of the run.
     issues = edd.issues.join(edd.projects.select("deliverable").distinct(), "deliverable", "full_outer")
     for name, df in {**edd.tables(), "Issues": issues}.items():
-        out = df.withColumn("edd", F.concat(F.col("deliverable"), F.lit("_edd"))).drop("deliverable")
-        w = out.write.mode("overwrite" if overwrite else "append").partitionBy("edd")
-        if overwrite:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        path = f"{dest}/{name}"
+        out = df.withColumns({"edd": F.concat("deliverable", F.lit("_edd")), "attempt": F.lit(attempt)}).drop("deliverable")
+        w = out.write.mode("append").partitionBy("edd", "attempt")
         if fmt == "csv":
-            w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+            w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{dest}/{name}")
         else:
-            w.parquet(path)
+            w.parquet(f"{dest}/{name}")
+    written = versions.stored(spark, f"{dest}/Issues", fmt)
+    if written is not None:
+        versions.commit(written.filter(F.col("attempt") == attempt).select("edd").distinct(), attempt, f"{dest}/versions")
 
 
 # Numeric columns of the deliverable tables; CSV text is read back into these types.
@@ -232,7 +235,7 @@ NUMERIC_COLUMNS = {
 
 
 def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read back the tables written by write_edd (deliverable from the folder name).
+    """Read back the current version of every deliverable written by write_edd (named by its folder).
 
     CSV is read as text and the numeric columns are cast back, so a CSV round trip gives
     the same values and types as the written tables.
@@ -245,6 +248,7 @@ def read_edd(spark: SparkSession, dest: str, fmt: str = "parquet") -> dict[str,
             df = df.withColumns({c: F.col(c).try_cast("double") for c in NUMERIC_COLUMNS.get(name, ()) if c in df.columns})
         else:
             df = spark.read.parquet(path)
+        df = versions.current_rows(df, f"{dest}/versions", "edd")
         out[name] = df.withColumn("deliverable", F.regexp_replace("edd", "_edd$", "")).drop("edd")
     out["Issues"] = out["Issues"].filter(F.col("issue").isNotNull())
     return out
@@ -301,8 +305,9 @@ def compare_edd(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Results and Activities are compared cell by cell and row by row; Locations by the
     location IDs the activity IDs name (the published table carries no site attributes).
+    Results with the same key are first matched where they are equal, and only the others are compared.
     """
-    aligned = diff.align(diff.normalize_results(old), diff.normalize_results(new))
+    aligned = store_table(diff.align_unequal(diff.normalize_results(old), diff.normalize_results(new)), "differing")
     cells = diff.diff_cells(aligned).select(
         F.lit("Results").alias("table_name"),
         F.concat_ws(" | ", *diff.RESULT_KEY).alias("row_key"),

@@ -15,7 +15,7 @@ from labqc import profiles, schemas
 from labqc.functions import dates, text
 from labqc.operators import activities as act
 from labqc.operators import drift, lab_flags, lines, qc, sheets
-from labqc.session import materialize, work_dir
+from labqc.session import materialize, store_table, work_dir
 from labqc.sources.tables import Tables
 
 CCAL = profiles.CCAL
@@ -140,7 +140,7 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
 
     t = Tables(spark, folder)
     meas = materialize(sheet_measurements(t, profile, pooled, legacy))
-    activities = wide_activities(meas)
+    activities = store_table(wide_activities(meas), "activities")
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY, scope=("deliverable",))
     flagged = wide_flags(meas, profile, extra=(ids,)).filter("activity_id IS NOT NULL AND characteristic_name IS NOT NULL")
     results = results_wide_table(flagged, profile)

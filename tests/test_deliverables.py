@@ -111,6 +111,41 @@ def test_deliverables_share_a_folder_and_keep_their_issues(spark, results, fmt):
     assert stored("Issues", "detail") == [("A", "a1"), ("A", "a2")]
 
 
+@pytest.mark.parametrize("stops_at", ["projects", "locations", "activities", "results", "issues"])
+def test_a_run_that_stops_leaves_the_old_deliverable_and_can_be_repeated(spark, results, stops_at):
+    def deliverable(note, names=("A",), **broken):
+        rows = spark.createDataFrame([(n, note) for n in names], "deliverable string, note string")
+        issues = rows.select("deliverable", F.lit("made up").alias("issue"), F.col("note").alias("detail"))
+        tables = dict.fromkeys(("projects", "locations", "activities", "results"), rows) | {"issues": issues}
+        return edd_plan.Edd(**tables | {k: tables[k].withColumn(c, F.raise_error(F.lit("stopped")).cast("string")) for k, c in broken.items()})
+
+    def stored():
+        return {name: sorted((r["deliverable"], r["detail" if name == "Issues" else "note"]) for r in df.collect()) for name, df in edd_plan.read_edd(spark, dest).items()}
+
+    dest = os.path.join(tempfile.mkdtemp(prefix="edd-"), "out")
+    tables = (*edd_plan.TABLES, "Issues")
+    edd_plan.write_edd(deliverable("old"), dest)
+    with pytest.raises(Exception, match="stopped"):
+        edd_plan.write_edd(deliverable("new", ("A", "B"), **{stops_at: "detail" if stops_at == "issues" else "note"}), dest, overwrite=True)
+    assert stored() == dict.fromkeys(tables, [("A", "old")])
+    edd_plan.write_edd(deliverable("new", ("B",)), dest)
+    assert stored() == dict.fromkeys(tables, [("A", "old"), ("B", "new")])
+    edd_plan.write_edd(deliverable("new"), dest, overwrite=True)
+    assert stored() == dict.fromkeys(tables, [("A", "new"), ("B", "new")])
+
+
+def test_a_removed_copy_is_one_missing_row(spark, results):
+    about = {c: F.lit("x") for c in ("activity_type", "medium", "custody_id", "additional_location_info", "activity_comment")}
+    first = results.limit(1).withColumns(about)
+    old = first.union(first).union(first).union(first.withColumn("result_text", F.lit("9"))).union(first.withColumn("result_text", F.lit("8")))
+    new = first.union(first).union(first.withColumn("result_text", F.lit("9"))).union(first.withColumn("result_text", F.lit("8")))
+    got = [(r["table_name"], r["column_name"], r["old_value"], r["new_value"]) for r in edd_plan.compare_edd(old, new).collect()]
+    assert got == [("Results", "<row>", "present", None)]
+    changed = new.withColumn("result_text", F.when(F.col("result_text") == "9", "7").otherwise(F.col("result_text")))
+    got = [(r["table_name"], r["column_name"], r["old_value"], r["new_value"]) for r in edd_plan.compare_edd(new, changed).collect()]
+    assert got == [("Results", "result_text", "9", "7")]
+
+
 def test_corrections_can_strip_the_lab_token_first(spark, results):
     id_map = spark.createDataFrame(
         [("MTNW_GLAC_001_20210601_Water_1", "MTNW_GLAC_001_20210601_Water_9")], "activity_id string, new_activity_id string"
