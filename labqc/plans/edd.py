@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc import profiles, schemas
@@ -26,13 +26,14 @@ TABLES = ("Projects", "Locations", "Activities", "Results")
 
 @dataclass
 class Edd:
-    """The four tables of one or more deliverables, plus the run's issues."""
+    """The four tables of one or more deliverables, plus the run's issues and the number of results of each activity."""
 
     projects: DataFrame
     locations: DataFrame
     activities: DataFrame
     results: DataFrame
     issues: DataFrame
+    counts: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return dict(zip(TABLES, (self.projects, self.locations, self.activities, self.results)))
@@ -126,6 +127,15 @@ def issue_rows(df: DataFrame, kind: str, detail) -> DataFrame:
     return df.select("deliverable", F.lit(kind).alias("issue"), detail.cast("string").alias("detail"))
 
 
+def results_per_activity(meas: DataFrame, ids: DataFrame, line: Column, scope: tuple[str, ...]) -> DataFrame:
+    """Delivered results of each activity (scope, activity_id, n_results).
+
+    `line` tells delivered lines apart, so one that several limits or unit factors repeat counts once.
+    """
+    delivered = meas.select(*{*lines.MEASUREMENT_KEY, *scope}, line.alias("_line"))
+    return delivered.join(ids, list(lines.MEASUREMENT_KEY)).groupBy(*scope, "activity_id").agg(F.count_distinct("_line").alias("n_results"))
+
+
 def unpaired_by_deliverable(meas: DataFrame, profile) -> DataFrame:
     """Unpaired fractions, in every deliverable that holds lines of the bottle."""
     bottles = meas.select("bottle", "deliverable").distinct()
@@ -147,7 +157,8 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
     if undefined == "raise":
         delivered = field.legacy_lines(t, profile) if legacy else lines.drop_lab_controls(t.lab_rows)
         lab_flags.check_lab_flags(delivered, t.flag_map)
-    meas = lines.classify_detection(lines.convert_units(field.keyed_lines(t, profile, legacy), t.unit_factors))
+    keyed = field.keyed_lines(t, profile, legacy).withColumn("delivered_line", F.monotonically_increasing_id())
+    meas = lines.classify_detection(lines.convert_units(keyed, t.unit_factors))
     if reuse:
         meas = materialize(meas)
     activities = act.build_activities(meas)
@@ -187,6 +198,7 @@ def build_long_edd(spark: SparkSession, folder: str, profile=profiles.TA, undefi
         activities=activities_table(activities, profile),
         results=results,
         issues=issues,
+        counts=results_per_activity(named, ids, F.col("delivered_line"), ("deliverable",)),
     )
 
 
@@ -346,18 +358,19 @@ def build_edd_legacy(spark: SparkSession, folder: str, profile=profiles.TA) -> D
 
     Writes all tables and returns the activities read back, each with its number of delivered lines.
     """
-    dest = work_dir(spark, "edd_legacy", fresh=True)
-    write_edd(build_long_edd(spark, folder, profile, legacy=True), dest)
-    keyed = field.keyed_lines(Tables(spark, folder), profile, legacy=True)
-    counts = act.attach_activity_ids(keyed, act.build_activities(keyed)).groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("n_results")
-    )
+    built, dest = build_long_edd(spark, folder, profile, legacy=True), work_dir(spark, "edd_legacy", fresh=True)
+    write_edd(built, dest)
+    return written_activities(spark, dest, built.counts)
+
+
+def written_activities(spark: SparkSession, dest: str, counts: DataFrame, *keep: str) -> DataFrame:
+    """The activities of written deliverables with their number of results, and the columns `keep` of the counts."""
     columns = (
         "activity_id", "location_id", "activity_type", "medium", "activity_start_date", "additional_location_info",
         "custody_id", "activity_comment",
     )
-    written = read_edd(spark, dest)["Activities"].select(*[F.col(c).alias(c) for c in columns])
-    return written.join(counts, "activity_id")
+    written = read_edd(spark, dest)["Activities"].select("deliverable", *[F.col(c).alias(c) for c in columns])
+    return written.join(counts, ["deliverable", "activity_id"]).select(*keep, *columns, "n_results")
 
 
 def build_projects(spark: SparkSession, folder: str, profile=profiles.TA) -> DataFrame:

@@ -52,11 +52,11 @@ def deliverable_names(df: DataFrame, pooled: bool) -> DataFrame:
     return df.withColumn("deliverable", F.lit(POOLED))
 
 
-def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, legacy: bool = False) -> DataFrame:
+def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, history: DataFrame | None = None) -> DataFrame:
     """Workbook measurements in the shape of the measurement table used by the QC checks.
 
-    With `legacy`, those of samples taken before the field register began, with the events
-    that the published history gives their bottles.
+    With a published `history`, those of samples taken before the field register began, with the events
+    that the history gives their bottles, and with the project code as the workbook has it.
 
     Internal line number: row * COLUMNS + column, unique per value cell of a file. Limits
     repeated by overlapping validity ranges repeat the measurement (uf_id tells them apart).
@@ -77,9 +77,9 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, legacy: bo
             "analysis_day": F.date_format("analysis_date", "yyyyMMdd"),
         }
     )
-    if legacy:
+    if history is not None:
         m = m.filter(F.col("collection_day") < profile.register_start)
-        xw = lines.legacy_events(t.prior_results, profile.history_lab_id)
+        xw = lines.legacy_events(history, profile.history_lab_id)
     else:
         xw = lines.event_crosswalk(t.field_events, t.event_bottles)
     m = lines.attach_events(m, xw, "left")
@@ -91,7 +91,7 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, legacy: bo
     m = m.withColumns(
         {
             "project_id": F.concat(org, F.lit("_" + profile.project_suffix)),
-            "location_id": text.join_id(org, F.col("site")),
+            "location_id": text.join_id(org if history is None else text.ws_trim("project_code"), F.col("site")),
             "custody_id": F.col("bottle"),
         }
     ).withColumn("base_id", text.join_id("location_id", "collection_day", F.lit(profile.medium_code), "medium"))
@@ -134,12 +134,12 @@ def results_wide_table(flagged: DataFrame, profile=CCAL) -> DataFrame:
     return schemas.conform(flagged, schemas.RESULT_COLUMNS, filled)
 
 
-def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool = False, legacy: bool = False):
-    """All four tables of the workbook deliverables, per file or pooled; `legacy` as in `sheet_measurements`."""
+def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool = False, history: DataFrame | None = None):
+    """All four tables of the workbook deliverables, per file or pooled; `history` as in `sheet_measurements`."""
     from labqc.plans import edd
 
     t = Tables(spark, folder)
-    meas = materialize(sheet_measurements(t, profile, pooled, legacy))
+    meas = materialize(sheet_measurements(t, profile, pooled, history))
     activities = store_table(wide_activities(meas), "activities")
     ids = act.measurement_activity_ids(meas, activities, lines.MEASUREMENT_KEY, scope=("deliverable",))
     flagged = wide_flags(meas, profile, extra=(ids,)).filter("activity_id IS NOT NULL AND characteristic_name IS NOT NULL")
@@ -158,6 +158,7 @@ def build_wide_edd(spark: SparkSession, folder: str, profile=CCAL, pooled: bool
         activities=edd.activities_table(activities, profile),
         results=results,
         issues=issues,
+        counts=edd.results_per_activity(meas, ids, F.struct("source_file", "line_no"), ("deliverable", "source_file")),
     )
 
 
@@ -273,3 +274,17 @@ def build_edd_wide(spark: SparkSession, folder: str) -> DataFrame:
     dest = work_dir(spark, "edd_wide", fresh=True)
     edd.write_edd(build_wide_edd(spark, folder), dest)
     return edd.read_edd(spark, dest)["Results"]
+
+
+def build_edd_wide_legacy(spark: SparkSession, folder: str, history: DataFrame | None = None, pooled: bool = False) -> DataFrame:
+    """Whole workbook job for samples older than the field register, whose events the published history names.
+
+    Writes all tables and returns the activities read back, each with its file and its number of measurements. The
+    history is the stored one unless another is given. Samples without an event are among the issues.
+    """
+    from labqc.plans import edd
+
+    history = Tables(spark, folder).prior_results if history is None else history
+    built, dest = build_wide_edd(spark, folder, pooled=pooled, history=history), work_dir(spark, "edd_wide_legacy", fresh=True)
+    edd.write_edd(built, dest)
+    return edd.written_activities(spark, dest, built.counts, "source_file")
