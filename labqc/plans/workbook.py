@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc import profiles, schemas
-from labqc.functions import dates, text
+from labqc.functions import text
 from labqc.operators import activities as act
 from labqc.operators import drift, lab_flags, lines, qc, sheets
 from labqc.session import materialize, store_table, work_dir
@@ -36,6 +36,12 @@ def melted(t: Tables, profile=CCAL) -> DataFrame:
     return sheets.melt(t.sheet_cells, drift.kept_columns(matched_headers(t, profile)), parameter_codes(t), profile)
 
 
+def with_site_and_day(t: Tables, rows: DataFrame) -> DataFrame:
+    """Rows of the data sheets with the site and collection day of their remark, also under a header like Site/Date."""
+    remarks = sheets.split_remark(t.sheet_cells).withColumnRenamed("site", "remark_site")
+    return rows.join(remarks, ["source_file", "row_idx"], "left")
+
+
 # More columns than a worksheet can have, so that rows and columns give distinct numbers.
 COLUMNS = 100_000
 POOLED = "pooled_workbooks"
@@ -61,12 +67,10 @@ def sheet_measurements(t: Tables, profile=CCAL, pooled: bool = False, history: D
     Internal line number: row * COLUMNS + column, unique per value cell of a file. Limits
     repeated by overlapping validity ranges repeat the measurement (uf_id tells them apart).
     """
-    m = sheets.attach_limits(melted(t, profile), t.analyte_limits)
+    m = sheets.attach_limits(with_site_and_day(t, melted(t, profile)), t.analyte_limits)
     m = m.withColumns(
         {
             "bottle": text.bottle_number("sample_number"),
-            "remark_site": text.remark_site("remark"),
-            "collection_day": dates.day_text(dates.parse_mdy_date(text.remark_date_text("remark"))),
             "medium": F.col("limit_medium"),
             "mdl": F.col("mdl"),
             "lql": F.col("lql"),
