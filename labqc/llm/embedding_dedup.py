@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from labqc.llm.buckets import Groups, by_block, pairs_in_blocks, to_blocks
 from labqc.llm.components import connected_components
@@ -37,10 +38,12 @@ def near_duplicates(
     n_links counts the other vectors at `min_cosine` or more; component_id is the smallest
     vec_id that links reach, the vector's own included; kept marks that vector. Vectors that
     are null, empty or zero, or hold a null or non-finite component, link with nothing. Equal vectors are
-    compared once and counted as often as they occur. Repeated rows and rows with a null vec_id count as vectors
-    of their own; a null vec_id never names a component. Other columns are not read.
+    compared once and counted as often as they occur. Each row is a vector of its own, also when its vec_id is
+    repeated or null; a null vec_id never names a component, so one without any other has a null component_id. Other columns are not read.
     """
-    rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
+    # 32-bit vectors stay so, which halves what is sent to the buckets; they are compared in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast(kind).alias("embedding"))
     usable = (
         F.col("label").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -49,18 +52,20 @@ def near_duplicates(
     rows = rows.withColumn("vector_key", F.when(usable, F.xxhash64("label", "embedding")))
     classes = materialize(
         rows.where("vector_key IS NOT NULL")
-        .groupBy("vector_key")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
+        .groupBy(F.col("vector_key").alias("node"))
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
     )
-    met = materialize(_met(classes.where("node IS NOT NULL"), min_cosine, tables, projections))
+    met = materialize(_met(classes, min_cosine, tables, projections))
     links = met.where("b IS NOT NULL").select("a", "b")
     counts = met.where("b IS NULL").groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("others"))
-    found = (
-        classes.select("vector_key", "node", "copies")
+    linked = (
+        classes.select("node", "first_id", "copies")
         .join(counts, "node", "left")
         .join(connected_components(links), "node", "left")
-        .select("vector_key", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+        .select("node", "first_id", F.coalesce("component", "node").alias("component"), (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
+    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = linked.join(names, "component").select(F.col("node").alias("vector_key"), "n_links", "component_id")
     return (
         rows.select("vec_id", "vector_key")
         .join(found, "vector_key", "left")
@@ -77,13 +82,13 @@ def _unit(embeddings: pd.Series) -> np.ndarray:
 
 
 def bucket_keys(unit: np.ndarray, tables: int, projections: int) -> np.ndarray:
-    """A 64-bit bucket key per vector and table."""
+    """A 32-bit bucket key per vector and table."""
     rng = np.random.default_rng([SEED, unit.shape[1]])
     directions = rng.standard_normal((unit.shape[1], tables * projections))
     offsets = rng.uniform(0, CELL_WIDTH, tables * projections)
     cells = np.floor((unit @ directions + offsets) / CELL_WIDTH).astype(np.int64).reshape(len(unit), tables, projections)
     factors = rng.integers(1, 1 << 62, (tables, projections), dtype=np.int64) | 1
-    return (cells * factors).sum(axis=2)
+    return ((cells * factors).sum(axis=2) >> 32).astype(np.int32)
 
 
 def _met(classes: DataFrame, min_cosine: float, tables: int, projections: int) -> DataFrame:
@@ -94,7 +99,7 @@ def _met(classes: DataFrame, min_cosine: float, tables: int, projections: int) -
             for _, same in batch.groupby(batch["embedding"].map(len)):
                 yield pd.DataFrame({"node": same["node"], "label": same["label"], "keys": list(bucket_keys(_unit(same["embedding"]), tables, projections))})
 
-    keys = materialize(classes.select("node", "label", "embedding").mapInPandas(hashed, "node long, label string, keys array<long>"))
+    keys = materialize(classes.select("node", "label", "embedding").mapInPandas(hashed, "node long, label string, keys array<int>"))
     members = keys.select("node", "label", F.posexplode("keys").alias("table", "key")).select("node", F.xxhash64("table", "label", "key").alias("bucket"), "table")
     blocks = to_blocks(members).join(keys.select("node", "keys"), "node").join(classes.select("node", "copies", "label", "embedding"), "node")
 

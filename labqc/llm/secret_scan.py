@@ -3,7 +3,9 @@
 Three patterns find assignments, access keys and hexadecimal keys. Their finds are also the
 labelled samples of random strings; other long tokens of the same texts are the samples of
 ordinary identifiers. One first-order character model is trained on each, and a further token is
-a secret when the logarithm of its likelihood ratio per character is high enough.
+a secret when the logarithm of its likelihood ratio per character is high enough. Tokens of letters alone
+have a bound of their own: digits speak for random strings, so without them even these have lower ratios, yet still far above
+those of words.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-# Tokens that the models judge: long, with a digit and a letter.
+# Tokens that the models judge.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 KINDS = ("assign", "access", "hex", "random")
@@ -60,12 +62,13 @@ class RandomnessModel:
 
     ratio: np.ndarray
     min_ratio: float
+    min_letters_ratio: float
 
     def is_random(self, token: str) -> bool:
-        if not (_DIGIT.search(token) and _LETTER.search(token)):
+        if not _LETTER.search(token):
             return False
         codes = _CODES[np.frombuffer(token.encode("ascii"), dtype=np.uint8)]
-        return float(self.ratio[codes[:-1], codes[1:]].mean()) >= self.min_ratio
+        return float(self.ratio[codes[:-1], codes[1:]].mean()) >= (self.min_ratio if _DIGIT.search(token) else self.min_letters_ratio)
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """All secrets of a text by start, then kind in the order of KINDS."""
@@ -76,7 +79,7 @@ class RandomnessModel:
         return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, min_ratio: float = 0.1) -> RandomnessModel:
+def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, min_ratio: float = 0.1, min_letters_ratio: float = -0.5) -> RandomnessModel:
     """Train both character models on about `sample_docs` documents (doc_id, text), chosen by a hash of their ID.
 
     Spark counts character pairs; one small table of counts reaches the driver. Without any
@@ -90,7 +93,7 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, min_ratio: float = 0.1)
             for part in slices(batch.column("text")):
                 for text in filter(None, part):
                     known = known_forms(text)
-                    values = [(1, text[a:b].rpartition("=")[2].strip(" \"'") if kind == "assign" else text[a:b]) for kind, a, b in known]
+                    values = [(1, _ASSIGN.match(text[a:b])[2] if kind == "assign" else text[a:b]) for kind, a, b in known]
                     for random, token in [*values, *((0, text[a:b]) for a, b in other_tokens(text, known))]:
                         codes = _CODES[np.frombuffer(token.encode("ascii", "replace"), dtype=np.uint8)]
                         np.add.at(counts[random], (codes[:-1], codes[1:]), 1)
@@ -103,7 +106,7 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, min_ratio: float = 0.1)
     for row in counted.collect():
         counts[row["random"], row["first"], row["second"]] += row["n"]
     chances = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(chances[1] - chances[0], min_ratio)
+    return RandomnessModel(chances[1] - chances[0], min_ratio, min_letters_ratio)
 
 
 def find_secrets(text: Column, model: RandomnessModel) -> Column:

@@ -72,6 +72,17 @@ def test_embeddings_match_brute_force(spark):
     assert got == {i: (n_links[i], want[i], want[i] == i) for i in n_links}
 
 
+def test_embeddings_with_repeated_and_null_ids_are_vectors_of_their_own(spark):
+    rng = np.random.default_rng(6)
+    a, b, c = rng.standard_normal((3, 24))
+    near = [(a + rng.standard_normal(24) * 0.02).astype(np.float32).tolist() for _ in range(3)]
+    rows = [(7, near[0]), (7, b.tolist()), (None, near[1]), (None, near[1]), (9, near[2]), (3, b.tolist()), (None, c.tolist())]
+    frame = spark.createDataFrame([(i, 1, v) for i, v in rows], "vec_id long, label int, embedding array<double>")
+    got = sorted(map(tuple, embedding_dedup.near_duplicates(frame).collect()), key=str)
+    want = [(7, 3, 7, True), (7, 1, 3, False), (None, 3, 7, False), (None, 3, 7, False), (9, 3, 7, False), (3, 1, 3, True), (None, 0, None, False)]
+    assert got == sorted(want, key=str)
+
+
 def test_empty_tables(spark):
     assert simhash_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, label int, embedding array<float>")).collect() == []
