@@ -113,7 +113,6 @@ def location_rows(ids: DataFrame, site_list: DataFrame, profile=profiles.TA, kee
     """Locations from (park_code, location_id, site_name) rows, with the site's attributes.
 
     Unknown sites keep null attributes; type, coordinate method and datum are constants.
-    The site list is a bounded lookup and is broadcast after its size is checked.
     """
     sites = site_list.select(
             F.col("site_name").alias("_site"),
@@ -154,15 +153,9 @@ def build_locations(activities: DataFrame, site_list: DataFrame, profile=profile
 def build_projects(deliverables: DataFrame, projects: DataFrame) -> DataFrame:
     """The project lookup renamed to deliverable columns, repeated once per deliverable.
 
-    `deliverables` has one row per deliverable_id; `projects` is the (bounded) project
-    lookup. Each deliverable receives every project row through an exploded literal of
-    the lookup, which is collected only after its size is checked.
+    `deliverables` has one row per deliverable_id; every project belongs to each of them.
     """
-
-    rows = projects.collect()
-    fields = projects.columns
-    entries = F.array(
-        *[F.struct(*[F.lit(r[f]).cast(projects.schema[f].dataType).alias(f) for f in fields]) for r in rows]
-    )
-    out = deliverables.select("deliverable_id", F.inline(entries))
+    # Both sides have the same key in all rows, but no constant, which Spark would turn into a nested loop.
+    every = deliverables.select("deliverable_id", (F.coalesce(F.length("deliverable_id"), F.lit(0)) * 0).alias("_all"))
+    out = every.join(projects.withColumn("_all", F.coalesce(F.length("project_id"), F.lit(0)) * 0), "_all").drop("_all")
     return out.withColumnRenamed("org_code", "#Org_Code")

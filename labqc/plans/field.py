@@ -260,7 +260,7 @@ def pivot_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def qc_table(t: Tables, profile=profiles.TA) -> DataFrame:
     """Measurements with all three QC flags, lab codes, qualifier and comment."""
-    meas = materialize(measurement_table(t))
+    meas = checked_table(t, "censor_comment", *(c for c in ("flag", *lab_flags.RESULT_KEY) if c not in qc.CHECKED_COLUMNS))
     codes = lab_flags.measurement_codes(meas, t.flag_map)
     flagged = qc.flag_all(meas, profile, extra=(codes,))
     flagged = flagged.withColumn("source_flags", F.array_join("codes", ", "))
