@@ -156,6 +156,6 @@ def build_projects(deliverables: DataFrame, projects: DataFrame) -> DataFrame:
     `deliverables` has one row per deliverable_id; every project belongs to each of them.
     """
     # Both sides have the same key in all rows, but no constant, which Spark would turn into a nested loop.
-    every = deliverables.select("deliverable_id", (F.coalesce(F.length("deliverable_id"), F.lit(0)) * 0).alias("_all"))
-    out = every.join(projects.withColumn("_all", F.coalesce(F.length("project_id"), F.lit(0)) * 0), "_all").drop("_all")
+    every = deliverables.select("deliverable_id", F.pmod(F.xxhash64("deliverable_id"), F.lit(1)).alias("_all"))
+    out = every.join(projects.withColumn("_all", F.pmod(F.xxhash64("project_id"), F.lit(1))), "_all").drop("_all")
     return out.withColumnRenamed("org_code", "#Org_Code")
