@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 from labqc.llm.texts import slices
 
 GROUP_DOCS = 2048
-REMEMBERED_WORDS = 600_000
+# Words, and as many pre-tokens, that a worker remembers; it keeps this memory for as long as it lives.
+REMEMBERED_WORDS = 300_000
 # Pre-tokens that are encoded in one call.
 JOINED_PARTS = 256
 # Pre-tokens of a word: contractions, letters, single digits and runs of other characters.
