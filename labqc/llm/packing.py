@@ -15,20 +15,21 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from labqc.llm.texts import slices
-
 GROUP_DOCS = 2048
 # Words, and as many pre-tokens, that a worker remembers; it keeps this memory for as long as it lives.
 REMEMBERED_WORDS = 300_000
+# Texts whose words are looked up together.
+ENCODED_ROWS = 1024
 # Pre-tokens that are encoded in one call.
 JOINED_PARTS = 256
 # Pre-tokens of a word: contractions, letters, single digits and runs of other characters.
@@ -37,25 +38,35 @@ _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def _words(text: str | None) -> list[bytes]:
-    """Words in lower case, except those that may hold a special token, which is written in one case only."""
-    data = (text or "").encode("utf-8", "surrogatepass")
-    return [w if b"<|" in w else w.lower() for w in data.split()] if b"<|" in data else data.lower().split()
-
-
-def _cut(word: bytes) -> list[str]:
+def _cut(text: str) -> list[str]:
     """Pre-tokens of a word, or the whole word where the tokenizer has to look for them itself."""
-    text = word.decode("utf-8", "replace")
+    if text.isascii():
+        return [text] if text.isalpha() or "<|" in text else _ASCII_PARTS(text)
     if "<|" in text:
         return [text]
-    if text.isascii():
-        return _ASCII_PARTS(text)
     text = unicodedata.normalize("NFC", text)
     # The tokenizer lowers each character by itself, without the special form of a last sigma.
     lower = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
     return _PARTS(lower) if unicodedata.is_normalized("NFC", lower) else [text]
 
 
+class Memory:
+    """IDs by text. When it is full, it forgets the texts that were asked for only once since the last time."""
+
+    def __init__(self):
+        self.ids: dict = {}
+        self.again: set = set()
+
+    def missing(self, asked: set) -> list:
+        """The texts of `asked` whose IDs have to be added; room is made before."""
+        if len(self.ids) > REMEMBERED_WORDS:
+            self.ids = {text: self.ids[text] for text in islice(self.again, REMEMBERED_WORDS // 2)}
+            self.again = set()
+        new = asked.difference(self.ids)
+        self.again |= asked - new
+        return list(new)
+
+
 class WordTokenizer:
     """IDs of texts by a tokenizer that lower-cases, drops white space and encodes each pre-token by itself.
 
@@ -69,23 +80,30 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = Memory(), Memory()
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
+    def encode(self, texts: pa.StringArray, end_id: int) -> list[bytes]:
         """IDs of each text and the end ID, as little-endian unsigned 32-bit integers."""
-        words = list(map(_words, texts))
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts, self.words = {}, {}
-        fresh = list(set(chain.from_iterable(words)).difference(self.words))
-        # Words of plain letters with punctuation around them share their letters' IDs.
+        lines = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = lines.flatten().dictionary_encode()
+        # A word with these marks may be a special token, which is written in one case only.
+        lower = pc.if_else(pc.match_substring(words.dictionary, "<|"), words.dictionary, pc.ascii_lower(words.dictionary))
+        known = self._word_ids(lower.to_numpy(zero_copy_only=False).tolist())
+        # Taken in the order of the texts, the IDs of the words stand one after the other in one buffer.
+        data = pa.array(known, pa.large_binary()).take(words.indices).buffers()[2]
+        sizes = np.array([len(ids) for ids in known], dtype=np.int64)[words.indices.to_numpy()]
+        stops = np.append(0, np.cumsum(sizes))[lines.offsets.to_numpy() - lines.offsets[0].as_py()].tolist()
+        data, end = memoryview(data or b""), end_id.to_bytes(4, "little")
+        return [b"".join((data[start:stop], end)) for start, stop in pairwise(stops)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The IDs of each word. Words of plain letters with punctuation around them share their letters' IDs."""
+        fresh = self.words.missing(set(words))
         cut = list(map(_cut, fresh))
-        self._learn(list(set(chain.from_iterable(cut)).difference(self.parts)))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in zip(fresh, cut, strict=True))
-        end = end_id.to_bytes(4, "little")
-        return [b"".join(map(self.words.__getitem__, w)) + end for w in words]
+        self._learn(self.parts.missing(set(chain.from_iterable(cut))))
+        known = self.parts.ids.__getitem__
+        self.words.ids.update((w, b"".join(map(known, p))) for w, p in zip(fresh, cut, strict=True))
+        return list(map(self.words.ids.__getitem__, words))
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the IDs of these parts."""
@@ -95,10 +113,10 @@ class WordTokenizer:
             stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             if len(stops) == len(group) and stops[-1] == 4 * len(ids):
                 data = ids.tobytes()
-                self.parts.update((p, data[a:b]) for p, a, b in zip(group, [0, *stops[:-1]], stops, strict=True))
+                self.parts.ids.update((p, data[a:b]) for p, a, b in zip(group, [0, *stops[:-1]], stops, strict=True))
             else:  # some part is more or less than one pre-token
                 alone = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
-                self.parts.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(group, alone, strict=True))
+                self.parts.ids.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(group, alone, strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -120,7 +138,8 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int, groups: int) -> D
             for key in batch.column("key").to_pylist():
                 copies.append(seen[key])
                 seen[key] += 1
-            ids = pa.array([ids for part in slices(batch.column("text")) for ids in tokenizer.encode(part, end_id)], pa.binary())
+            parts = (batch.column("text").slice(start, ENCODED_ROWS) for start in range(0, len(batch), ENCODED_ROWS))
+            ids = pa.array([ids for part in parts for ids in tokenizer.encode(part, end_id)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(copies, pa.int64()), ids], ["doc_id", "key", "copy", "ids"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text", F.spark_partition_id()).alias("key"), "text")

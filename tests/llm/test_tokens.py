@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -123,5 +124,16 @@ def test_word_tokenizer_matches_the_library_on_odd_words(tokenizer_dir):
     texts = ["<|EndOfText|>", "a<|endoftext|>b <|ENDOFTEXT|> c", "ΟΔΟΣ İstanbul éa\xa0x y ½ 漢字 a\x85b", "don't WE'LL 's \x1c"]
     texts += ["".join(rng.choices("aAbßΣςİı́̇'sSt1²½ \x1c\x85\xa0漢,<|>😀", k=40)) for _ in range(2000)]
     library = Tokenizer.from_file(path)
-    for text, ids in zip(texts, packing.WordTokenizer(path).encode(texts, 1), strict=True):
+    for text, ids in zip(texts, packing.WordTokenizer(path).encode(pa.array(texts, pa.string()), 1), strict=True):
         assert np.frombuffer(ids, dtype="<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_word_tokenizer_forgets_words_and_learns_them_again(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    path, rng = os.path.join(tokenizer_dir, "word_bpe_49k.json"), random.Random(4)
+    library, tokenizer = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    for _ in range(30):
+        texts = [None, "", " \n", *(" ".join(f"{rng.choice('abcde')}{rng.choice('xyz')}-w{int(rng.expovariate(0.02))}" for _ in range(9)) for _ in range(8))]
+        for text, ids in zip(texts, tokenizer.encode(pa.array(["cut off", *texts]).slice(1), 1), strict=True):
+            assert np.frombuffer(ids, dtype="<u4").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        assert len(tokenizer.words.ids) < 200
