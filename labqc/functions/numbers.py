@@ -8,7 +8,7 @@ same double.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -40,6 +40,19 @@ def relative_percent_difference(a, b) -> Column:
     )
 
 
+def weighted_percentiles(rows: DataFrame, group: str, value: str, weight: str, **percents: int) -> DataFrame:
+    """Per group the sum n of the integer weights and, for each named percent, the least value that covers that share of n.
+
+    Equal values are added up first, so a group takes as many rows as it has distinct values.
+    """
+    distinct = rows.groupBy(group, value).agg(F.sum(weight).alias("weight"))
+    ordered = Window.partitionBy(group).orderBy(value)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = distinct.withColumns({"upto": F.sum("weight").over(ordered), "n": F.sum("weight").over(whole)})
+    found = [F.min(F.when(100 * F.col("upto") >= percent * F.col("n"), F.col(value))).alias(name) for name, percent in percents.items()]
+    return counted.groupBy(group).agg(F.max("n").alias("n"), *found)
+
+
 @F.pandas_udf(StringType())
 def _shortest_text(values: pd.Series) -> pd.Series:
     """Python's float text: the shortest decimal that reads back as the same double."""

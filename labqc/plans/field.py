@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labqc import profiles
-from labqc.functions import text
+from labqc.functions import numbers, text
 from labqc.operators import activities as act
 from labqc.operators import lab_flags, lines, qc
 from labqc.session import materialize
@@ -282,12 +282,11 @@ def detection_frequency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def replicate_rpd_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+def replicate_rpd_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th percentile of replicate RPD per analyte, over quantified pairs.
 
-    Pairs are formed on distinct measurements and weighted back by how many delivered
-    copies each side has, so the count is that of line pairs. The percentiles are
-    approximate (relative rank error 1/accuracy) and use bounded memory per group.
+    Pairs are formed on distinct measurements and weighted by how many delivered copies
+    each side has, so the count is that of line pairs.
     """
     meas = checked_table(Tables(spark, folder))
     copies = meas.groupBy(*lines.MEASUREMENT_KEY).agg(F.count(F.lit(1)).alias("copies"))
@@ -301,16 +300,8 @@ def replicate_rpd_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     for side in ("p_", "r_"):
         c = copies.select(*[F.col(k).alias(f"{side}{k}") for k in lines.MEASUREMENT_KEY], F.col("copies").alias(f"{side}copies"))
         pairs = pairs.join(c, [f"{side}{k}" for k in lines.MEASUREMENT_KEY])
-    weighted = pairs.select(
-        "characteristic_name",
-        "rpd",
-        F.explode(F.array_repeat(F.lit(1), (F.col("p_copies") * F.col("r_copies")).cast("int"))).alias("_w"),
-    )
-    return weighted.groupBy("characteristic_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("rpd", 0.5, accuracy).alias("p50"),
-        F.percentile_approx("rpd", 0.9, accuracy).alias("p90"),
-    )
+    weighted = pairs.withColumn("line_pairs", F.col("p_copies") * F.col("r_copies"))
+    return numbers.weighted_percentiles(weighted, "characteristic_name", "rpd", "line_pairs", p50=50, p90=90)
 
 
 def qc_flag_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,3 +129,9 @@ def test_number_text_is_the_shortest_round_trip(spark):
 @pytest.mark.parametrize("value,want", [(" 12.5 ", 12.5), ("1e-3", 0.001), ("ND", None), ("NaN", None), (None, None)])
 def test_to_double(spark, value, want):
     assert one(spark, numbers.to_double("v"), value) == want
+
+
+def test_weighted_percentiles_count_each_value_by_its_weight(spark):
+    rows = [("a", 1.0, 5), ("a", 2.0, 3), ("a", 2.0, 1), ("a", 9.0, 1), ("b", 4.0, 1), (None, 3.0, 2), (None, 1.0, 1)]
+    got = numbers.weighted_percentiles(spark.createDataFrame(rows, "g string, v double, w long"), "g", "v", "w", p50=50, p90=90)
+    assert {tuple(r) for r in got.collect()} == {("a", 10, 1.0, 2.0), ("b", 1, 4.0, 4.0), (None, 3, 3.0, 3.0)}

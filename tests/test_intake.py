@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from labqc.plans import intake
 from labqc.sources import lab_csv, lookups
 
 
@@ -75,3 +76,12 @@ def test_a_rerun_replaces_its_run_alone(spark):
     for table in ("raw", "clean", "compiled"):
         got = sorted((r["run_id"], r["source_file"]) for r in lab_csv.read_staged(spark, dest, table).collect())
         assert got == [("007", "a.csv"), ("007", "a.csv"), ("008", "a.csv"), ("008", "a.csv"), ("008", "b.csv")]
+
+
+def test_intake_keeps_every_line_accepted_or_quarantined(spark, data_dir):
+    folder, dest = os.path.join(data_dir, "odd"), os.path.join(tempfile.mkdtemp(prefix="intake-"), "out")
+    accepted = intake.ingest_lab_csv(spark, folder, "june", dest)
+    rejected = lab_csv.read_staged(spark, dest, "quarantine")
+    assert accepted.count() + rejected.count() == lab_csv.read_staged(spark, dest, "raw").count() > 0
+    reasons = rejected.select("source_file", "line_no", "reason")
+    assert sorted(map(str, reasons.collect())) == sorted(map(str, intake.quarantined_lines(spark, folder).collect()))

@@ -15,7 +15,7 @@ import pytest
 from labqc.plans import edd, field, history, intake, published, workbook
 
 PLAN_MODULES = (field, history, intake, workbook, edd, published)
-SKIP = {"write_edd_job", "build_edd_long", "build_edd_legacy", "merge_published_results", "write_staged", "stream_lab_ingest"}  # these write files first
+SKIP = {"write_edd_job", "build_edd_long", "build_edd_legacy", "merge_published_results", "ingest_lab_csv", "write_staged", "stream_lab_ingest"}  # these write files first
 
 
 def jobs():
