@@ -6,7 +6,8 @@ sorting. Frequent pairs are then numbered by frequency themselves, and neighbour
 phrases, counted by the same step. No frequent phrase is missed, as its parts are at least as frequent.
 
 Texts are held as blocks of numbers. Each block lists its own words or pairs once, with their counts, and is told
-only the numbers of those. So no task holds the vocabulary, and the most frequent pair has one row per block to add up.
+only the numbers of those. So no task holds the vocabulary, and the most frequent pair has one count per block to add up.
+Pairs travel sorted and compressed, a few thousand to a row, since most of them turn out to be rare.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ TILE = 1024
 TILES = 16
 # A tile is counted by direct addressing when it has a pair for every so many of its cells.
 FULL = 16
+# Occurrences of pairs for each of the parts in which all blocks' pairs are added up.
+PART_PAIRS = 1 << 22
 # Characters that end a piece of text all become the first one.
 _ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
 
@@ -53,16 +56,18 @@ class _Block:
         self.size += len(words)
 
 
-def _block_rows(block: int, ids: np.ndarray, **entries: pa.Array) -> pa.Table:
-    """A block as rows: local number 0 holds its numbers, and each other row is the word or pair of that local number."""
-    size = len(entries["n"])
-    listed = pa.table({"block": np.full(size, block), "local": np.arange(1, size + 1), "ids": pa.nulls(size, pa.binary()), **entries})
-    head = {"block": pa.array([block]), "local": pa.array([0]), "ids": pa.array([ids.astype(np.int32).tobytes()])}
-    return pa.concat_tables([pa.table(head | {k: pa.nulls(1, listed[k].type) for k in entries}), listed])
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: first the lowest byte of each, then the next ones, which are mostly zero."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of the texts of one language each, with their words: block, local, ids, lang, word, n."""
+    """Blocks of the texts of one language each: a row with the numbers (ids), and one for each word (local, lang, word, n)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, _Block] = defaultdict(_Block)
@@ -74,8 +79,16 @@ def _blocks(docs: DataFrame) -> DataFrame:
             block = held.pop(lang)
             ids, words = np.concatenate(block.parts), list(block.numbers)[1:]
             counts = np.bincount(ids, minlength=len(block.numbers))[1:]
-            rows = _block_rows(number, ids, lang=pa.array([lang] * len(words), pa.string()), word=pa.array(words, pa.string()), n=pa.array(counts))
-            yield from rows.to_batches(max_chunksize=10_000)
+            size = len(words)
+            columns = {
+                "block": pa.array(np.full(size + 1, number)),
+                "local": pa.array(np.arange(size + 1)),
+                "ids": pa.array([_pack(ids)] + [None] * size, pa.binary()),
+                "lang": pa.array([None] + [lang] * size, pa.string()),
+                "word": pa.array([None, *words], pa.string()),
+                "n": pa.array(np.append(0, counts)),
+            }
+            yield from pa.table(columns).to_batches(max_chunksize=10_000)
 
         for batch in batches:
             langs = iter(batch.column("lang").to_pylist())
@@ -125,34 +138,70 @@ def count_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return lefts + 1, rights + 1, counts, places
 
 
-def _pair_up(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The next blocks, which list pairs of neighbours: block, local, ids, left, right, n.
+def _pair_up(blocks: DataFrame, numbers: DataFrame, parts: int) -> DataFrame:
+    """The next blocks, in which pairs of neighbours have numbers: a row with those (ids), and one for each part of the pairs.
 
-    Only words or pairs in `numbers` (block, local, id) count; the others part their neighbours.
+    Only words or pairs in `numbers` (block, local, id) count; the others part their neighbours. A pair falls into the same
+    one of `parts` in every block. `pairs` holds left numbers (as steps), right numbers and counts, `local` the first one's number.
     """
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        counts, places = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
-        left = right = counts
-        if len(known):
-            ids = np.frombuffer(block["ids"][0].as_py(), dtype=np.int32)
-            table = np.zeros(max(int(ids.max()), pc.max(known["local"]).as_py()) + 1, dtype=np.int64)
-            table[known["local"].to_numpy()] = known["id"].to_numpy()
-            left, right, counts, places = count_pairs(table[ids])
+        ids, local = _unpack(block["ids"][0].as_py(), np.int32), known["local"].to_numpy()
+        table = np.zeros(max(ids.max(initial=0), local.max(initial=0)) + 1, dtype=np.int64)
+        table[local] = known["id"].to_numpy()
+        left, right, counts, places = count_pairs(table[ids])
+        part = ((left * 0x9E3779B1 + right) * 0x85EBCA77 >> 20) % parts
+        order = np.lexsort((right, left, part))
+        number = np.zeros(len(order) + 1, dtype=np.int32)
+        number[order + 1] = np.arange(1, len(order) + 1)
         # One 0 is enough to keep two runs of pairs apart.
-        places = places[np.append(True, (places[1:] > 0) | (places[:-1] > 0))] if len(counts) else places[:0]
-        return _block_rows(block["block"][0].as_py(), places, left=pa.array(left), right=pa.array(right), n=pa.array(counts))
+        places = number[places[np.append(True, (places[1:] > 0) | (places[:-1] > 0))[: len(places)]]]
+        left, right, counts, part = left[order], right[order], counts[order], part[order]
+        bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        starts = bounds[:-1]
+        packed = [_pack(np.concatenate([np.diff(left[i:j], prepend=0), right[i:j], counts[i:j]])) for i, j in zip(starts, bounds[1:], strict=True)]
+        return pa.table({
+            "block": pa.array([block["block"][0].as_py()] * (len(starts) + 1)),
+            "part": pa.array([None, *part[starts].tolist()], pa.int64()),
+            "local": pa.array(np.append(0, starts + 1)),
+            "ids": pa.array([_pack(places)] + [None] * len(starts), pa.binary()),
+            "pairs": pa.array([None, *packed], pa.binary()),
+        })
 
     # The new name tells the two tables apart, as the numbers come from the blocks too.
-    heads = blocks.where("local = 0").select(F.col("block").alias("block"), "ids")
-    paired = heads.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(run, "block long, local long, ids binary, left long, right long, n long")
+    heads = blocks.where("ids IS NOT NULL").select(F.col("block").alias("block"), "ids")
+    paired = heads.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(run, "block long, part long, local long, ids binary, pairs binary")
     return store_table(paired, "blocks")
 
 
-def _number_frequent(blocks: DataFrame, keys: tuple[str, str], min_count: int) -> tuple[DataFrame, DataFrame]:
+def _frequent_words(blocks: DataFrame, min_count: int) -> DataFrame:
+    """The words of each block that all blocks together hold `min_count` times: block, local, lang, word, a."""
+    total = F.sum("n").over(Window.partitionBy("lang", "word"))
+    return blocks.where("local > 0").select("block", "local", "lang", "word", total.alias("a")).where(F.col("a") >= min_count)
+
+
+def _frequent_pairs(blocks: DataFrame, min_count: int) -> DataFrame:
+    """The pairs of each block that all blocks together hold `min_count` times: block, local, left, right, a."""
+
+    def run(part: pa.Table) -> pa.Table:
+        lists = [_unpack(pairs, np.int64).reshape(3, -1) for pairs in part["pairs"].to_pylist()]
+        sizes = [x.shape[1] for x in lists]
+        left = np.concatenate([x[0].cumsum() for x in lists])
+        right, counts = (np.concatenate([x[row] for x in lists]) for row in (1, 2))
+        local = np.concatenate([np.arange(first, first + size) for first, size in zip(part["local"].to_pylist(), sizes, strict=True)])
+        block = np.repeat(part["block"].to_numpy(), sizes)
+        pair = np.unique(left * (int(right.max()) + 1) + right, return_inverse=True)[1]
+        total = np.bincount(pair, weights=counts).astype(np.int64)[pair]
+        kept = total >= min_count
+        return pa.table({"block": block[kept], "local": local[kept], "left": left[kept], "right": right[kept], "a": total[kept]})
+
+    parts = blocks.where("part IS NOT NULL").select("part", "block", "local", "pairs")
+    return parts.groupBy("part").applyInArrow(run, "block long, local long, left long, right long, a long")
+
+
+def _number_frequent(listed: DataFrame, keys: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
     """The frequent entries of all blocks, numbered from 1 by frequency (id, a, keys), and their numbers in each block."""
-    total = F.sum("n").over(Window.partitionBy(*keys))
-    listed = store_table(blocks.where("local > 0").select("block", "local", *keys, total.alias("a")).where(F.col("a") >= min_count), "frequent")
+    listed = store_table(listed, "frequent")
     totals = listed.groupBy(*keys).agg(F.first("a").alias("a")).withColumn("all", F.lit(0))
     frequent = store_table(number_rows(totals, "all", F.desc("a"), *keys).select((F.col("position") + 1).alias("id"), "a", *keys), "frequent")
     return frequent, listed.drop("a").join(frequent.drop("a"), list(keys)).select("block", "local", "id")
@@ -168,12 +217,13 @@ def mine_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, scal
     """
     blocks = _blocks(docs)
     words = blocks.where("local > 0").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent, numbers = _number_frequent(blocks, ("lang", "word"), min_count)
+    frequent, numbers = _number_frequent(_frequent_words(blocks, min_count), ("lang", "word"))
     shorter = frequent.select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("firsts"), F.array("a").alias("lasts"))
     scored = []
     for length in range(2, max_words + 1):
-        blocks = _pair_up(blocks, numbers)
-        frequent, numbers = _number_frequent(blocks, ("left", "right"), min_count)
+        occurrences = frequent.agg(F.sum("a")).head()[0] or 0
+        blocks = _pair_up(blocks, numbers, 1 + occurrences // PART_PAIRS)
+        frequent, numbers = _number_frequent(_frequent_pairs(blocks, min_count), ("left", "right"))
         if length > 2:
             scored.append(_score(shorter, frequent, length - 1, words, scale, covered_percent))
         shorter = _lengthen(shorter, frequent)

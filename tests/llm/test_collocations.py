@@ -45,8 +45,8 @@ def made_up_rows(n: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("block_words", "tile"), [(1 << 20, 1024), (300, 4)])
 def test_phrases_equal_plain_counts(spark, monkeypatch, block_words, tile):
-    # Small blocks and tiles make the made-up texts pass through all ways of counting.
-    for name, value in (("BLOCK_WORDS", block_words), ("TILE", tile), ("TILES", 2)):
+    # Small blocks, tiles and parts make the made-up texts pass through all ways of counting.
+    for name, value in (("BLOCK_WORDS", block_words), ("TILE", tile), ("TILES", 2), ("PART_PAIRS", block_words)):
         monkeypatch.setattr(collocations, name, value)
     rows = made_up_rows(300)
     frame = spark.createDataFrame([(*r, "x", 2) for r in rows], "lang string, text string, word string, n int")
@@ -66,3 +66,9 @@ def test_pairs_are_counted_and_placed(monkeypatch, most):
 
 def test_phrases_of_an_empty_table(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [1, 255, 256, 70_000, 2**31 - 1]])
+def test_numbers_survive_packing(numbers):
+    for kind in (np.int32, np.int64):
+        assert collocations._unpack(collocations._pack(np.array(numbers, dtype=kind)), kind).tolist() == numbers
