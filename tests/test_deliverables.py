@@ -200,3 +200,14 @@ def test_long_deliverable_survives_a_csv_round_trip(spark, data_dir):
     got = Counter(tuple(r) for r in back["Results"].select(*cols).collect())
     assert got == want
     assert back["Locations"].count() == built.locations.count()
+
+
+def test_each_of_many_deliverables_is_written_as_one_file_per_table(spark, tmp_path):
+    table = spark.range(600).repartition(6).select(F.concat(F.lit("W"), F.col("id") % 60).alias("deliverable"), F.col("id").alias("note"))
+    issues = table.select("deliverable", F.lit("made up").alias("issue"), F.col("note").cast("string").alias("detail"))
+    edd_plan.write_edd(edd_plan.Edd(table, table, table, table, issues), str(tmp_path))
+    for name in (*edd_plan.TABLES, "Issues"):
+        assert len(list((tmp_path / name).glob("edd=*/*/*.parquet"))) == 60
+    back = edd_plan.read_edd(spark, str(tmp_path), names=("Results",))
+    assert list(back) == ["Results"]
+    assert sorted(map(tuple, back["Results"].select("deliverable", "note").collect())) == sorted(map(tuple, table.collect()))
