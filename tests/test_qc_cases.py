@@ -231,3 +231,15 @@ def test_checks_ignore_row_order_and_partitioning(spark):
     shuffled = frame(spark, list(reversed(rows))).repartition(7)
     assert run(shuffled) == first
     assert len(first) == len(rows)
+
+
+def test_both_sides_of_the_replicate_and_blank_pairs_share_one_shuffle_of_the_measurements(spark):
+    numbers = {"line_no": "int", "event_id": "long", "uf_id": "long", "result_value": "double", "lql": "double"}
+    meas = spark.createDataFrame([], ", ".join(f"{c} {numbers.get(c, 'string')}" for c in qc.CHECKED_COLUMNS))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for pairs in (qc.replicate_pairs(meas), qc.blank_pairs(meas)):
+            plan = pairs._jdf.queryExecution().executedPlan().toString()
+            assert "ReusedExchange" in plan
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
