@@ -135,3 +135,10 @@ def test_weighted_percentiles_count_each_value_by_its_weight(spark):
     rows = [("a", 1.0, 5), ("a", 2.0, 3), ("a", 2.0, 1), ("a", 9.0, 1), ("b", 4.0, 1), (None, 3.0, 2), (None, 1.0, 1)]
     got = numbers.weighted_percentiles(spark.createDataFrame(rows, "g string, v double, w long"), "g", "v", "w", p50=50, p90=90)
     assert {tuple(r) for r in got.collect()} == {("a", 10, 1.0, 2.0), ("b", 1, 4.0, 4.0), (None, 3, 3.0, 3.0)}
+
+
+def test_white_space_is_trimmed_at_the_ends_only(spark):
+    # Made-up values; the last one ends with a line separator, which doesn't count as white space here.
+    values = [" \t\n\x0b\f\ra b\r\f\x0b\n\t ", "a", " ", "", None, "a\u00a0", "a \u2028"]
+    rows = spark.createDataFrame(list(enumerate(values)), "i int, value string").orderBy("i")
+    assert [r[0] for r in rows.select(text.ws_trim("value")).collect()] == ["a b", "a", "", "", None, "a\u00a0", "a \u2028"]
