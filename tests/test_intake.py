@@ -78,6 +78,23 @@ def test_a_rerun_replaces_its_run_alone(spark):
         assert got == [("007", "a.csv"), ("007", "a.csv"), ("008", "a.csv"), ("008", "a.csv"), ("008", "b.csv")]
 
 
+def test_lines_are_cleaned_once_for_all_copies(spark, tmp_path):
+    # Each evaluation gives other marks, so the copies agree only when they come from the same one.
+    lines = spark.createDataFrame([("a.csv", 2), ("b.csv", 2), ("b.csv", 3)], "source_file string, line_no int")
+    lab_csv.write_staged(lines, lines.withColumn("mark", F.uuid()), str(tmp_path), "june")
+    clean, compiled = (
+        sorted(map(tuple, lab_csv.read_staged(spark, str(tmp_path), table).select("source_file", "line_no", "mark").collect()))
+        for table in ("clean", "compiled")
+    )
+    assert len(clean) == 3 and clean == compiled
+
+
+def test_a_run_without_usable_lines_keeps_its_raw_copies(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 2)], "source_file string, line_no int")
+    lab_csv.write_staged(lines, lines.limit(0), str(tmp_path), "june")
+    assert lab_csv.read_staged(spark, str(tmp_path), "raw").count() == 1
+
+
 def test_intake_keeps_every_line_accepted_or_quarantined(spark, data_dir):
     folder, dest = os.path.join(data_dir, "odd"), os.path.join(tempfile.mkdtemp(prefix="intake-"), "out")
     accepted = intake.ingest_lab_csv(spark, folder, "june", dest)
