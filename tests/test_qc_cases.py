@@ -243,3 +243,15 @@ def test_both_sides_of_the_replicate_and_blank_pairs_share_one_shuffle_of_the_me
             assert "ReusedExchange" in plan
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_the_fraction_check_deals_its_rows_twice(spark):
+    numbers = {"line_no": "int", "event_id": "long", "uf_id": "long", "result_value": "double", "lql": "double"}
+    meas = spark.createDataFrame([], ", ".join(f"{c} {numbers.get(c, 'string')}" for c in qc.CHECKED_COLUMNS))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # By bottle and rule for the pairs, then by measurement for the messages.
+        plan = qc.fraction_labels(meas)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
