@@ -211,3 +211,19 @@ def test_each_of_many_deliverables_is_written_as_one_file_per_table(spark, tmp_p
     back = edd_plan.read_edd(spark, str(tmp_path), names=("Results",))
     assert list(back) == ["Results"]
     assert sorted(map(tuple, back["Results"].select("deliverable", "note").collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_the_folders_of_many_deliverables_are_listed_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    table = spark.range(4 * context.defaultParallelism + 40).select(F.concat(F.lit("W"), "id").alias("deliverable"), F.col("id").alias("note"))
+    issues = table.select("deliverable", F.lit("made up").alias("issue"), F.col("note").cast("string").alias("detail"))
+    edd_plan.write_edd(edd_plan.Edd(table, table, table, table, issues), str(tmp_path))
+    context.setJobGroup("read back", "read back")
+    try:
+        back = edd_plan.read_edd(spark, str(tmp_path), names=("Results",))["Results"]
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup("read back") for stage in tracker.getJobInfo(job).stageIds]
+        assert 1 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 2 * context.defaultParallelism
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert back.count() == table.count()
