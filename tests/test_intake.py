@@ -89,6 +89,15 @@ def test_lines_are_cleaned_once_for_all_copies(spark, tmp_path):
     assert len(clean) == 3 and clean == compiled
 
 
+def test_both_copies_of_a_delivery_share_a_file(spark, tmp_path):
+    lines = spark.createDataFrame([(f"{i}.csv", 2, " Lead ") for i in range(5)], "source_file string, line_no int, analyte string")
+    lab_csv.write_staged(lines, lines.withColumns({"analyte": F.trim("analyte"), "mark": F.lit(1)}), str(tmp_path), "june")
+    assert len(list(tmp_path.glob("*/attempt=*/source_file=*/*.parquet"))) == 5
+    raw, clean = (lab_csv.read_staged(spark, str(tmp_path), table).drop("run_id") for table in ("raw", "clean"))
+    assert raw.columns == lines.columns and {r["analyte"] for r in raw.collect()} == {" Lead "}
+    assert clean.columns == [*lines.columns, "mark"] and {r["analyte"] for r in clean.collect()} == {"Lead"}
+
+
 def test_a_run_without_usable_lines_keeps_its_raw_copies(spark, tmp_path):
     lines = spark.createDataFrame([("a.csv", 2)], "source_file string, line_no int")
     lab_csv.write_staged(lines, lines.limit(0), str(tmp_path), "june")
