@@ -9,10 +9,8 @@ language, and the votes are added as logarithms.
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +32,16 @@ _WORDS = regex.compile(r"\p{L}+").findall
 
 @dataclass
 class LanguageModel:
-    """Languages, and log probabilities per language of each known word and character n-gram."""
+    """Languages, and log probabilities per language of each known word and character n-gram.
+
+    Votes for other words are remembered only as long as the model lives: each task has a copy of its own, so a
+    Python worker that goes on with other work doesn't keep them.
+    """
 
     languages: list[str]
     words: dict[str, list[float]]
     grams: dict[str, list[float]]
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
+    remembered: dict[str, list[float]] = field(default_factory=dict, repr=False, compare=False)
 
     def vote(self, word: str) -> list[float]:
         """Log probability of each language given one word."""
@@ -56,7 +58,7 @@ class LanguageModel:
         """The most likely language of each text and its probability; `und` without letters or languages."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        remembered = _remembered(self.key)
+        remembered = self.remembered
         if len(remembered) > REMEMBERED_WORDS:
             remembered.clear()
         words = [_WORDS(t.lower()) if t else [] for t in texts]
@@ -73,12 +75,6 @@ class LanguageModel:
         return out
 
 
-@lru_cache(maxsize=1)
-def _remembered(key: str) -> dict[str, list[float]]:
-    """Votes that this worker has worked out for the model of this key."""
-    return {}
-
-
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, known_words: int = KNOWN_WORDS) -> LanguageModel:
     """Learn from texts with a language (doc_id, text, lang); rows with a null in any of them are ignored.
 

@@ -140,6 +140,8 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int, groups: int) -> D
                 seen[key] += 1
             parts = (batch.column("text").slice(start, ENCODED_ROWS) for start in range(0, len(batch), ENCODED_ROWS))
             ids = pa.array([ids for part in parts for ids in tokenizer.encode(part, end_id)], pa.binary())
+            # Otherwise Arrow keeps what the last batches took, beside the words that the worker remembers.
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(copies, pa.int64()), ids], ["doc_id", "key", "copy", "ids"])
 
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text", F.spark_partition_id()).alias("key"), "text")
