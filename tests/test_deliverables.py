@@ -146,6 +146,12 @@ def test_a_removed_copy_is_one_missing_row(spark, results):
     assert got == [("Results", "result_text", "9", "7")]
 
 
+def test_comparison_shuffles_each_cell_once(results):
+    plan = diff.align_unequal(results, results)._jdf.queryExecution().optimizedPlan().toString()
+    compared, dealt = plan.split("RepartitionByExpression")
+    assert "lower(" in compared and "lower(" not in dealt
+
+
 def test_corrections_can_strip_the_lab_token_first(spark, results):
     id_map = spark.createDataFrame(
         [("MTNW_GLAC_001_20210601_Water_1", "MTNW_GLAC_001_20210601_Water_9")], "activity_id string, new_activity_id string"
